@@ -74,3 +74,18 @@ def _parent_of_checkpoint(current: str, configured: str | None) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def materialize(df, name: str):
+    """Writes ``df`` as a Parquet table in the shared work folder and reads it back.
+
+    Cuts the lineage of an expensive intermediate that several later jobs read, so a lost
+    executor recomputes from the written table, not from the raw input. Each call writes a
+    new folder, so concurrent runs never share one.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = output_path(spark, "materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

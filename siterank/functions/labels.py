@@ -10,7 +10,8 @@ def centre_label(lat: Column, long: Column) -> Column:
     """'(lat, long)' with four decimals, after rounding half to even at four decimals."""
     def four(x: Column) -> Column:
         rounded = F.rint(x * F.lit(1e4)) / F.lit(1e4)
-        return F.format_string("%.4f", rounded.cast("decimal(38,4)"))
+        # A decimal of scale 4 prints with exactly four digits after the point.
+        return rounded.cast("decimal(38,4)").cast("string")
     return F.concat(F.lit("("), four(lat), F.lit(", "), four(long), F.lit(")"))
 
 

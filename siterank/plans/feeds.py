@@ -8,18 +8,18 @@ from siterank.config import output_path
 from siterank.operators import listings as L
 from siterank.schemas import LISTINGS
 from siterank.sources import api_feed, page_feed, snapshots
-from siterank.sources.tables import read_table
+from siterank.sources.tables import read_table, spread
 
 
 def api_business_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business of each usable stored API response (stored copies count once)."""
-    return api_feed.business_rows(read_table(spark, data_dir, "api_responses"))
+    return api_feed.business_rows(spread(read_table(spark, data_dir, "api_responses")))
 
 
 def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that yield no business, with the reason; their stored rows are also written
     unchanged to a separate table so they can be retried."""
-    responses = read_table(spark, data_dir, "api_responses")
+    responses = spread(read_table(spark, data_dir, "api_responses"))
     snapshots.write_snapshot(api_feed.quarantined_responses(responses),
                              output_path(spark, "quarantine", "api_responses"), "parquet")
     return api_feed.response_quarantine(responses)
@@ -27,20 +27,20 @@ def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_restaurant_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 flat fields of every kept item of the stored search pages."""
-    return page_feed.restaurant_items(read_table(spark, data_dir, "search_pages"))
+    return page_feed.restaurant_items(spread(read_table(spark, data_dir, "search_pages")))
 
 
 def page_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored page: scripts and items found, used, kept and dropped."""
-    return page_feed.extract_report(read_table(spark, data_dir, "search_pages"))
+    return page_feed.extract_report(spread(read_table(spark, data_dir, "search_pages")))
 
 
 def api_rows(spark: SparkSession, data_dir: str, distinct_responses: bool = True) -> DataFrame:
-    return L.normalize_api(api_feed.business_rows(read_table(spark, data_dir, "api_responses"), distinct_responses))
+    return L.normalize_api(api_feed.business_rows(spread(read_table(spark, data_dir, "api_responses")), distinct_responses))
 
 
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.normalize_page(page_feed.restaurant_items(read_table(spark, data_dir, "search_pages")))
+    return L.normalize_page(page_feed.restaurant_items(spread(read_table(spark, data_dir, "search_pages"))))
 
 
 def api_listing_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

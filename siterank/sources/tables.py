@@ -16,3 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One stored table as Parquet, read with its declared schema (never inferred)."""
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan over all cores when it has fewer partitions than cores.
+
+    Used before CPU-heavy per-row parsing (WKT, JSON, HTML). A large table already has
+    many more splits than cores and passes through untouched; a small one stored as a
+    single row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
