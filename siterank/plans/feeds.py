@@ -97,3 +97,29 @@ def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     unified = L.cross_source_dedup(L.union_listings(api_back, page_back))
     snapshots.write_snapshot(unified, f"{out_dir}/unified", "parquet", stamp)
     return spark.read.schema(LISTINGS).parquet(f"{out_dir}/unified/snapshot={stamp}")
+
+
+def price_from_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct API price text (null included) with its price level."""
+    from siterank.functions.prices import price_from_symbols as level
+    prices = api_business_rows(spark, data_dir).select("price").distinct()
+    return prices.select("price", level("price").alias("price_category"))
+
+
+def price_from_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct page price band (null included) with its price level."""
+    from siterank.functions.prices import price_from_band as level
+    bands = page_restaurant_items(spark, data_dir).select("priceBand").distinct()
+    return bands.select("priceBand", level("priceBand").alias("price_category"))
+
+
+def cuisine_to_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct primary cuisine (null included) as a category list."""
+    from siterank.functions.listing import cuisine_to_categories as categories
+    cuisines = page_restaurant_items(spark, data_dir).select("primaryCuisine").distinct()
+    return cuisines.select("primaryCuisine", categories("primaryCuisine").alias("categories"))
+
+
+def enabled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The switched-on feature flags of every kept page item, in page order."""
+    return page_restaurant_items(spark, data_dir).select("page_id", "script_ordinal", "position", "features")
