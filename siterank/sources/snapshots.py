@@ -82,17 +82,21 @@ def _nested_from_json(df: DataFrame, schema: StructType) -> DataFrame:
     ])
 
 
-CSV_OPTIONS = {
+# CSV options: a null is written as the marker \N (the reader cannot tell an empty quoted
+# field from an empty one, so '' and null need different texts), an empty text as "",
+# quotes inside text are doubled, line breaks stay inside quotes and nothing is trimmed.
+CSV_NULL = "\\N"
+CSV_COMMON = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "true",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": CSV_NULL,
     "encoding": "UTF-8",
 }
+CSV_WRITE = {**CSV_COMMON, "emptyValue": '""'}
+CSV_READ = {**CSV_COMMON, "emptyValue": ""}
 
 
 def write_snapshot(df: DataFrame, base: str, fmt: str, stamp: str | None = None) -> str:
@@ -101,7 +105,7 @@ def write_snapshot(df: DataFrame, base: str, fmt: str, stamp: str | None = None)
     folder = f"{base}/snapshot={stamp}"
     writer = (_nested_to_json(df) if fmt == "csv" else df).write.mode("errorifexists")
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(folder)
+        writer.options(**CSV_WRITE).csv(folder)
     elif fmt == "json":
         writer.option("ignoreNullFields", "false").json(folder)
     elif fmt == "parquet":
@@ -119,7 +123,7 @@ def read_snapshot(spark: SparkSession, base: str, stamp: str, fmt: str, schema:
             f if not isinstance(f.dataType, (ArrayType, MapType, StructType)) else type(f)(f.name, StringType(), True)
             for f in schema.fields
         ])
-        raw = spark.read.schema(text_schema).options(**CSV_OPTIONS).csv(folder)
+        raw = spark.read.schema(text_schema).options(**CSV_READ).csv(folder)
         df = _nested_from_json(raw, schema)
     elif fmt == "json":
         df = spark.read.schema(schema).json(folder)
