@@ -51,9 +51,7 @@ def restaurants(script_text: Column) -> Column:
     return F.when(F.size(arr) > 0, arr)
 
 
-def item_is_valid(item_text: Column) -> Column:
-    """An item is kept when it is an object and none of its parent objects is malformed."""
-    v = F.try_parse_json(item_text)
+def _valid(v: Column) -> Column:
     bad = None
     for path in ITEM_OBJECT_PATHS:
         cond = present_but_not_object(v, path)
@@ -61,16 +59,30 @@ def item_is_valid(item_text: Column) -> Column:
     return is_object(v) & ~bad
 
 
-def _item_fields(item_text: Column) -> list[Column]:
-    v = F.try_parse_json(item_text)
+def item_is_valid(item_text: Column) -> Column:
+    """An item is kept when it is an object and none of its parent objects is malformed."""
+    return _valid(F.try_parse_json(item_text))
+
+
+def _item(item_text: Column, position: Column) -> Column:
+    """struct(position, ok, 25 fields) of one item text.
+
+    The item is parsed once into a VARIANT, bound as a lambda variable so that the validity
+    rule and every field read the same parse; only the feature flags read the text again,
+    because a VARIANT does not keep the key order.
+    """
     ordered = F.from_json(item_text, "struct<features: map<string, variant>>")
-    cols = []
-    for name, path, dtype in PAGE_ITEM_FIELDS:
-        if name == "features":
-            cols.append(enabled_features(ordered["features"]).alias(name))
-        else:
-            cols.append(F.try_variant_get(v, f"$.{path}", dtype.simpleString()).alias(name))
-    return cols
+
+    def fields(v: Column) -> Column:
+        cols = [position.cast("int").alias("position"), _valid(v).alias("_ok")]
+        for name, path, dtype in PAGE_ITEM_FIELDS:
+            if name == "features":
+                cols.append(enabled_features(ordered["features"]).alias(name))
+            else:
+                cols.append(F.try_variant_get(v, f"$.{path}", dtype.simpleString()).alias(name))
+        return F.struct(*cols)
+
+    return F.transform(F.array(F.try_parse_json(item_text)), fields)[0]
 
 
 def restaurant_items(pages: DataFrame) -> DataFrame:
@@ -81,33 +93,36 @@ def restaurant_items(pages: DataFrame) -> DataFrame:
     )
     per_item = per_script.select(
         "page_id", "cluster_id", "probe_seq", F.col("script_ordinal").cast("int").alias("script_ordinal"),
-        F.posexplode(restaurants(F.col("_script"))).alias("position", "_item"),
-    )
-    return per_item.where(item_is_valid(F.col("_item"))).select(
-        "page_id", "cluster_id", "probe_seq", "script_ordinal",
-        F.col("position").cast("int").alias("position"),
-        *_item_fields(F.col("_item")),
+        F.explode(F.transform(restaurants(F.col("_script")), lambda item, i: _item(item, i))).alias("_i"),
     )
+    names = ["position"] + [name for name, _, _ in PAGE_ITEM_FIELDS]
+    return per_item.where(F.col("_i._ok")).select(
+        "page_id", "cluster_id", "probe_seq", "script_ordinal", *[F.col(f"_i.{n}").alias(n) for n in names])
 
 
 def extract_report(pages: DataFrame) -> DataFrame:
     """Per page: scripts found, scripts used, items in them, items kept and dropped.
 
-    Computed row by row with array expressions, so it needs no shuffle.
+    Computed row by row with array expressions, so it needs no shuffle. The found and used
+    script arrays are each bound once as lambda variables and then counted.
     """
     ok = F.col("status") == 200
     found = F.when(ok, scripts(F.col("html"))).otherwise(F.array().cast("array<string>"))
-    used = F.filter(F.transform(found, restaurants), lambda a: a.isNotNull())
-    items = F.aggregate(used, F.lit(0), lambda acc, a: acc + F.size(a))
-    kept = F.aggregate(
-        used, F.lit(0),
-        lambda acc, a: acc + F.size(F.filter(a, item_is_valid)),
-    )
-    report = pages.select(
+
+    def counts(found_scripts: Column) -> Column:
+        def of_used(used: Column) -> Column:
+            items = F.aggregate(used, F.lit(0), lambda acc, a: acc + F.size(a))
+            kept = F.aggregate(used, F.lit(0), lambda acc, a: acc + F.size(F.filter(a, item_is_valid)))
+            return F.struct(
+                F.size(found_scripts).alias("scripts"), F.size(used).alias("used_scripts"),
+                items.alias("items"), kept.alias("kept_items"),
+            )
+        used_scripts = F.filter(F.transform(found_scripts, restaurants), lambda a: a.isNotNull())
+        return F.transform(F.array(used_scripts), of_used)[0]
+
+    report = pages.select("page_id", "status", F.transform(F.array(found), counts)[0].alias("_r"))
+    return report.select(
         "page_id", "status",
-        F.size(found).cast("int").alias("scripts"),
-        F.size(used).cast("int").alias("used_scripts"),
-        items.cast("int").alias("items"),
-        kept.cast("int").alias("kept_items"),
+        *[F.col(f"_r.{c}").cast("int").alias(c) for c in ("scripts", "used_scripts", "items", "kept_items")],
+        (F.col("_r.items") - F.col("_r.kept_items")).cast("int").alias("dropped_items"),
     )
-    return report.withColumn("dropped_items", (F.col("items") - F.col("kept_items")).cast("int"))

@@ -101,3 +101,27 @@ def test_postcodes_equal_brute_force(spark):
         holders = sorted(c for c, _, rings in areas if _inside(lon, lat, rings if c != "C" else rings[:1])
                          or (c == "C" and _inside(lon, lat, rings[1:])))
         assert got[pid] == (holders[0] if holders else None), pid
+
+
+def test_permit_asof_equals_brute_force(spark, sf01):
+    from siterank.plans import spatial
+    from siterank.sources.tables import read_table
+    zones = spatial.zoning_points(spark, sf01).collect()
+    permits = read_table(spark, sf01, "permits").select("permit_id", "latitude", "longitude").collect()
+    by_lon = {}
+    for z in zones:
+        by_lon.setdefault(z["longitude"], []).append(z)
+    want = []
+    for p in permits:
+        best = None
+        if p["latitude"] is not None and p["longitude"] is not None:
+            for z in by_lon.get(p["longitude"], []):
+                diff = p["latitude"] - z["zone_latitude"]
+                if 0 <= diff <= 0.001:
+                    cand = (z["zone_latitude"], z["objectid"])
+                    best = cand if best is None or cand > best else best
+        want.append((p["permit_id"], p["latitude"], p["longitude"], best[1] if best else None))
+    got = [(r["permit_id"], r["latitude"], r["longitude"], r["zone_objectid"])
+           for r in spatial.permit_zone_asof(spark, sf01).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert sum(1 for r in want if r[3] is not None) > 100
