@@ -83,13 +83,19 @@ def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The full process step: both feeds to de-duplicated listings, with snapshots.
 
     Each feed's first-probe rows and the unified table are written as time-stamped
-    snapshots; the result is read back from the unified snapshot, so later work starts
-    from the written table instead of recomputing the feeds.
+    snapshots, beside two reports of what was skipped (responses per reason, scripts and
+    items per page); the result is read back from the unified snapshot, so later work
+    starts from the written table instead of recomputing the feeds.
     """
     out_dir = out_dir or output_path(spark, "listings")
     stamp = snapshots.fresh_stamp(spark, f"{out_dir}/yelp", f"{out_dir}/opentable", f"{out_dir}/unified")
-    api_first = api_first_probe_dedup(spark, data_dir)
-    page_first = page_first_probe_dedup(spark, data_dir)
+    responses = spread(read_table(spark, data_dir, "api_responses"))
+    pages = spread(read_table(spark, data_dir, "search_pages"))
+    # What was skipped: responses per reason, and scripts and items per page.
+    snapshots.write_snapshot(api_feed.skip_counts(responses), f"{out_dir}/reports/api_skips", "parquet", stamp)
+    snapshots.write_snapshot(page_feed.extract_report(pages), f"{out_dir}/reports/page_extraction", "parquet", stamp)
+    api_first = L.api_first_probe(L.normalize_api(api_feed.business_rows(responses, distinct_responses=False)))
+    page_first = L.page_first_probe(L.normalize_page(page_feed.restaurant_items(pages)))
     for name, frame in (("yelp", api_first), ("opentable", page_first)):
         snapshots.write_snapshot(frame, f"{out_dir}/{name}", "parquet", stamp)
     api_back = spark.read.parquet(f"{out_dir}/yelp/snapshot={stamp}")

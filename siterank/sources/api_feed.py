@@ -92,7 +92,8 @@ def quarantined_responses(responses: DataFrame) -> DataFrame:
 
 
 def skip_counts(responses: DataFrame) -> DataFrame:
-    """How many distinct responses were skipped for each reason."""
+    """How many distinct responses were skipped for each reason (status, null_body,
+    bad_json, no_businesses, empty_businesses)."""
     return (
         response_quarantine(responses)
         .groupBy("reason")

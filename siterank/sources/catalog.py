@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CENTRES = "map<string, struct<latitude: double, longitude: double>>"
@@ -14,8 +14,8 @@ def latest_site_catalog(catalog: DataFrame) -> DataFrame:
     The key order of the JSON object is the probe order, so ``probe_seq`` is the
     0-based position of the key in the text, not the numeric order of the ids.
     """
-    newest = Window.orderBy(F.desc("written_at"), F.desc("version"))
-    latest = catalog.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
+    # One aggregate (combined per partition) picks the newest version's text.
+    latest = catalog.agg(F.max_by("catalog_json", F.struct("written_at", "version")).alias("catalog_json"))
     entries = latest.select(F.posexplode(F.from_json("catalog_json", _CENTRES)).alias("probe_seq", "key", "centre"))
     return entries.select(
         F.col("key").cast("int").alias("cluster_id"),
