@@ -207,3 +207,25 @@ def with_suffixes(left: DataFrame, right: DataFrame, keep: set[str], left_suffix
 
 def is_timestamp(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, TimestampType)
+
+
+def clean_sources(tables: dict[str, DataFrame], merge=None) -> DataFrame:
+    """Cleans each named table and combines them.
+
+    A table whose cleaning fails is skipped. With both 'zoning' and 'permits' cleaned,
+    ``merge(zoning, permits)`` (an as-of join) is the result and other tables are ignored;
+    otherwise the cleaned tables are stacked by column name.
+    """
+    import logging
+
+    cleaned = {}
+    for name, df in tables.items():
+        try:
+            cleaned[name] = clean_table(df)
+        except Exception as exc:
+            logging.getLogger(__name__).warning("skipping table %s: %s", name, exc)
+    if not cleaned:
+        raise ValueError("no table could be cleaned")
+    if merge is not None and "zoning" in cleaned and "permits" in cleaned:
+        return merge(cleaned["zoning"], cleaned["permits"])
+    return union_sources(list(cleaned.values()))

@@ -6,7 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siterank.schemas import RAW_TABLES
+from pyspark.sql import functions as F
+
+from siterank.schemas import RAW_TABLES, ZONING_PARCELS
+
+# Texts a parcel export uses for a missing value. An empty field, quoted or not, is read as
+# null too (CSV cannot tell '' from a missing value); NaN stays NaN in number columns.
+CSV_NULL_MARKERS = ("NA", "null", "NULL", "None")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,3 +35,21 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_zoning_csv(spark: SparkSession, path: str, null_markers: tuple[str, ...] = CSV_NULL_MARKERS) -> DataFrame:
+    """A headed CSV export of zoning parcels, columns cast by name to their declared types.
+
+    Quoted fields may hold doubled quotes and line breaks. Every column is read as text and
+    the known columns are cast afterwards, so a column order change or an extra column does
+    not break the read; missing-value markers become null. A missing file is an error.
+    """
+    raw = spark.read.options(header="true", escape='"', multiLine="true", inferSchema="false").csv(path)
+    cols = []
+    for name in raw.columns:
+        value = F.when(~F.col(f"`{name}`").isin(list(null_markers)), F.col(f"`{name}`"))
+        if name in ZONING_PARCELS.fieldNames():
+            cols.append(value.try_cast(ZONING_PARCELS[name].dataType).alias(name))
+        else:
+            cols.append(value.alias(name))
+    return raw.select(*cols)

@@ -258,3 +258,18 @@ def test_histogram_with_constant_scores(spark):
     assert R.score_histogram(empty).count() == 0
     box = R.score_box_stats(empty).first()
     assert box["n"] == 0 and box["outliers"] == 0 and box["q1"] is None
+
+
+def test_clean_sources_merges_or_stacks(spark):
+    zoning = spark.createDataFrame([(1, "R1", 34.0, -118.0)], "objectid bigint, ZONE_CMPLT string, latitude double, longitude double")
+    permits = spark.createDataFrame([(7, 34.0005, -118.0)], "permit_id bigint, latitude double, longitude double")
+    other = spark.createDataFrame([("x",)], "name string")
+
+    def merge(z, p):
+        return asof_backward(p, z.withColumnRenamed("latitude", "zone_latitude"), 0.001,
+                             right_lat="zone_latitude", right_lon="longitude", right_order="objectid")
+
+    merged = CL.clean_sources({"zoning": zoning, "permits": permits, "other": other}, merge).collect()
+    assert len(merged) == 1 and merged[0]["zone_cmplt"] == "R1"
+    stacked = CL.clean_sources({"permits": permits, "other": other}, merge)
+    assert stacked.count() == 2 and "name" in stacked.columns

@@ -41,3 +41,20 @@ def test_latest_complete_snapshot_skips_half_written(spark):
     assert SN.complete_stamps(spark, base) == ["20260101_000000"]
     assert SN.read_latest_snapshot(spark, base, "parquet", LISTINGS).count() == len(ODD_LISTINGS)
     assert SN.fresh_stamp(spark, base) not in SN.complete_stamps(spark, base)
+
+
+def test_zoning_csv_reader_round_trip(spark, sf001):
+    from siterank.sources.tables import read_table, read_zoning_csv
+    zoning = read_table(spark, sf001, "zoning_parcels")
+    folder = tempfile.mkdtemp(prefix="zoning-csv-")
+    zoning.write.options(header="true", escape='"', nullValue="NA", emptyValue='""', ignoreLeadingWhiteSpace="false",
+                         ignoreTrailingWhiteSpace="false").mode("overwrite").csv(folder)
+    back = read_zoning_csv(spark, folder)
+    assert back.schema == zoning.schema
+    def plain(r):
+        # An empty text comes back as null: CSV has one spelling for both.
+        return tuple("nan" if isinstance(v, float) and v != v else (None if v == "" else v) for v in r)
+
+    want = [plain(r) for r in zoning.collect()]
+    got = [plain(r) for r in back.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
