@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from siterank.config import output_path
 from siterank.operators import listings as L
@@ -10,6 +12,8 @@ from siterank.schemas import LISTINGS
 from siterank.sources import api_feed, page_feed, snapshots
 from siterank.sources.tables import read_table, spread
 
+log = logging.getLogger(__name__)
+
 
 def api_business_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business of each usable stored API response (stored copies count once)."""
@@ -83,21 +87,27 @@ def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The full process step: both feeds to de-duplicated listings, with snapshots.
 
     Each feed's first-probe rows and the unified table are written as time-stamped
-    snapshots, beside two reports of what was skipped (responses per reason, scripts and
-    items per page); the result is read back from the unified snapshot, so later work
-    starts from the written table instead of recomputing the feeds.
+    snapshots, beside a report of what the feeds skipped (responses per reason, scripts
+    and items found, used, kept), counted by observed metrics during the same pass; the
+    result is read back from the unified snapshot, so later work starts from the written
+    table instead of recomputing the feeds.
     """
     out_dir = out_dir or output_path(spark, "listings")
     stamp = snapshots.fresh_stamp(spark, f"{out_dir}/yelp", f"{out_dir}/opentable", f"{out_dir}/unified")
     responses = spread(read_table(spark, data_dir, "api_responses"))
     pages = spread(read_table(spark, data_dir, "search_pages"))
-    # What was skipped: responses per reason, and scripts and items per page.
-    snapshots.write_snapshot(api_feed.skip_counts(responses), f"{out_dir}/reports/api_skips", "parquet", stamp)
-    snapshots.write_snapshot(page_feed.extract_report(pages), f"{out_dir}/reports/page_extraction", "parquet", stamp)
-    api_first = L.api_first_probe(L.normalize_api(api_feed.business_rows(responses, distinct_responses=False)))
-    page_first = L.page_first_probe(L.normalize_page(page_feed.restaurant_items(pages)))
+    api_seen, page_seen = Observation("api_skips"), Observation("page_extraction")
+    api_first = L.api_first_probe(L.normalize_api(
+        api_feed.business_rows(responses, distinct_responses=False, observation=api_seen)))
+    page_first = L.page_first_probe(L.normalize_page(page_feed.restaurant_items(pages, observation=page_seen)))
     for name, frame in (("yelp", api_first), ("opentable", page_first)):
         snapshots.write_snapshot(frame, f"{out_dir}/{name}", "parquet", stamp)
+    # What the feeds skipped, counted while they were read: one row per feed and measure.
+    seen = [("yelp", k, int(v)) for k, v in api_seen.get.items()]
+    seen += [("opentable", k, int(v)) for k, v in page_seen.get.items()]
+    log.info("feed extraction counts: %s", seen)
+    report = spark.createDataFrame(seen, "feed string, measure string, n bigint")
+    snapshots.write_snapshot(report, f"{out_dir}/feed_reports", "parquet", stamp)
     api_back = spark.read.parquet(f"{out_dir}/yelp/snapshot={stamp}")
     page_back = spark.read.parquet(f"{out_dir}/opentable/snapshot={stamp}")
     unified = L.cross_source_dedup(L.union_listings(api_back, page_back))

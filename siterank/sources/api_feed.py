@@ -7,7 +7,7 @@ gives rows only when its status is 200 and its body is a JSON object whose
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siterank.functions.variants import is_object, titles
@@ -30,7 +30,21 @@ def _parsed(responses: DataFrame) -> DataFrame:
     )
 
 
-def business_rows(responses: DataFrame, distinct_responses: bool = True) -> DataFrame:
+SKIP_REASONS = ["status", "null_body", "bad_json", "no_businesses", "empty_businesses"]
+
+
+def _reason(parsed: DataFrame) -> Column:
+    has_object = F.exists("_businesses", is_object)
+    return (
+        F.when(F.col("status") != 200, F.lit("status"))
+        .when(F.col("body").isNull(), F.lit("null_body"))
+        .when(~is_object(F.col("_doc")), F.lit("bad_json"))
+        .when(F.col("_businesses").isNull(), F.lit("no_businesses"))
+        .when(~F.coalesce(has_object, F.lit(False)), F.lit("empty_businesses"))
+    )
+
+
+def business_rows(responses: DataFrame, distinct_responses: bool = True, observation=None) -> DataFrame:
     """One row per business object in a usable response, with its 0-based position.
 
     ``distinct_responses`` removes the copies of a response stored twice (alike by
@@ -38,7 +52,14 @@ def business_rows(responses: DataFrame, distinct_responses: bool = True) -> Data
     extracted fields, never the raw bodies. Callers that keep one row per business
     anyway may turn it off and save the shuffle.
     """
-    exploded = _parsed(responses.where(F.col("status") == 200)).select(
+    parsed = _parsed(responses)
+    if observation is not None:
+        # Stored responses skipped per reason, counted during this same pass.
+        reason = _reason(parsed)
+        parsed = parsed.observe(
+            observation, F.count(F.lit(1)).alias("responses"),
+            *[F.count(F.when(reason == r, F.lit(1))).alias(r) for r in SKIP_REASONS])
+    exploded = parsed.where(F.col("status") == 200).select(
         "response_id", "cluster_id", "probe_seq",
         F.posexplode("_businesses").alias("position", "_b"),
     )
@@ -61,15 +82,7 @@ def business_rows(responses: DataFrame, distinct_responses: bool = True) -> Data
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Every stored response with the reason it yields no business, or null when it does."""
     parsed = _parsed(responses)
-    has_object = F.exists("_businesses", is_object)
-    reason = (
-        F.when(F.col("status") != 200, F.lit("status"))
-        .when(F.col("body").isNull(), F.lit("null_body"))
-        .when(~is_object(F.col("_doc")), F.lit("bad_json"))
-        .when(F.col("_businesses").isNull(), F.lit("no_businesses"))
-        .when(~F.coalesce(has_object, F.lit(False)), F.lit("empty_businesses"))
-    )
-    return parsed.withColumn("reason", reason).drop("_doc", "_businesses")
+    return parsed.withColumn("reason", _reason(parsed)).drop("_doc", "_businesses")
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:

@@ -64,36 +64,58 @@ def item_is_valid(item_text: Column) -> Column:
     return _valid(F.try_parse_json(item_text))
 
 
-def _item(item_text: Column, position: Column) -> Column:
-    """struct(position, ok, 25 fields) of one item text.
+def _not_object_sql(v: str, path: str) -> str:
+    child = f"try_variant_get({v}, '{path}', 'variant')"
+    return (f"({child} IS NOT NULL AND (is_variant_null({child}) "
+            f"OR NOT coalesce(startswith(schema_of_variant({child}), 'OBJECT'), false)))")
 
-    The item is parsed once into a VARIANT, bound as a lambda variable so that the validity
-    rule and every field read the same parse; only the feature flags read the text again,
-    because a VARIANT does not keep the key order.
-    """
-    ordered = F.from_json(item_text, "struct<features: map<string, variant>>")
-
-    def fields(v: Column) -> Column:
-        cols = [position.cast("int").alias("position"), _valid(v).alias("_ok")]
-        for name, path, dtype in PAGE_ITEM_FIELDS:
-            if name == "features":
-                cols.append(enabled_features(ordered["features"]).alias(name))
-            else:
-                cols.append(F.try_variant_get(v, f"$.{path}", dtype.simpleString()).alias(name))
-        return F.struct(*cols)
-
-    return F.transform(F.array(F.try_parse_json(item_text)), fields)[0]
 
+def _items_sql(script_col: str) -> str:
+    """SQL of the item structs of one script: struct(position, _ok, 25 fields) per item.
 
-def restaurant_items(pages: DataFrame) -> DataFrame:
-    """One row per kept item of a used script of a status-200 page (repeats stay)."""
+    Each item is parsed once into a VARIANT bound as the lambda variable ``v``, so the
+    validity rule and every field read the same parse; only the feature flags read the
+    text again, because a VARIANT does not keep the key order. The expression is built as
+    SQL text so that Spark receives it in one call.
+    """
+    ok = (f"coalesce(startswith(schema_of_variant(v), 'OBJECT'), false) AND NOT ("
+          + " OR ".join(_not_object_sql("v", p) for p in ITEM_OBJECT_PATHS) + ")")
+    fields = ["'position', CAST(i AS INT)", f"'_ok', {ok}"]
+    for name, path, dtype in PAGE_ITEM_FIELDS:
+        if name == "features":
+            fields.append(
+                "'features', coalesce(map_keys(map_filter("
+                "from_json(item, 'struct<features: map<string, variant>>').features, (k, x) -> to_json(x) = 'true')), "
+                "CAST(array() AS ARRAY<STRING>))")
+        else:
+            fields.append(f"'{name}', try_variant_get(v, '$.{path}', '{dtype.simpleString()}')")
+    struct = "named_struct(" + ", ".join(fields) + ")"
+    listing = ("from_json(" + script_col + ", '" + _LISTING_SCRIPT.simpleString() + "')"
+               ".windowVariables.__INITIAL_STATE__.multiSearch.restaurants")
+    return (f"transform(CASE WHEN size({listing}) > 0 THEN {listing} END, "
+            f"(item, i) -> transform(array(try_parse_json(item)), v -> {struct})[0])")
+
+
+def restaurant_items(pages: DataFrame, observation=None) -> DataFrame:
+    """One row per kept item of a used script of a status-200 page (repeats stay).
+
+    With an ``observation``, the totals of scripts found and used and of items kept and
+    dropped are counted during this same pass.
+    """
     per_script = pages.where(F.col("status") == 200).select(
         "page_id", "cluster_id", "probe_seq",
         F.posexplode(scripts(F.col("html"))).alias("script_ordinal", "_script"),
     )
+    if observation is not None:
+        per_script = per_script.withColumn("_items", restaurants(F.col("_script"))).observe(
+            observation, F.count(F.lit(1)).alias("scripts"),
+            F.count("_items").alias("used_scripts"),
+            F.coalesce(F.sum(F.size("_items")), F.lit(0)).alias("items"),
+            F.coalesce(F.sum(F.when(F.col("_items").isNotNull(), F.size(F.filter("_items", item_is_valid)))), F.lit(0)).alias("kept_items"),
+        ).drop("_items")
     per_item = per_script.select(
         "page_id", "cluster_id", "probe_seq", F.col("script_ordinal").cast("int").alias("script_ordinal"),
-        F.explode(F.transform(restaurants(F.col("_script")), lambda item, i: _item(item, i))).alias("_i"),
+        F.explode(F.expr(_items_sql("_script"))).alias("_i"),
     )
     names = ["position"] + [name for name, _, _ in PAGE_ITEM_FIELDS]
     return per_item.where(F.col("_i._ok")).select(
