@@ -61,17 +61,25 @@ def clean_fill_text(df: DataFrame, word: str = TEXT_FILL) -> DataFrame:
 
 
 def numeric_medians(df: DataFrame) -> dict[str, tuple[float | None, bool]]:
-    """Exact median and whether a value is missing, for every numeric column, in one job."""
+    """Exact median and whether a value is missing, for every numeric column.
+
+    A first job finds the columns with a missing value; only those need a median, taken in
+    a second job. An exact median keeps the distinct values of its column, so skipping the
+    complete columns (keys above all) keeps that buffer to the columns that are filled.
+    """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     if not numeric:
         return {}
-    aggs = []
-    for i, name in enumerate(numeric):
-        value = F.when(~_missing(df, name), F.col(_q(name)).cast("double"))
-        aggs.append(F.median(value).alias(f"m{i}"))
-        aggs.append(F.max(_missing(df, name).cast("int")).alias(f"n{i}"))
-    row = df.agg(*aggs).first()
-    return {name: (row[f"m{i}"], bool(row[f"n{i}"])) for i, name in enumerate(numeric)}
+    gaps = df.agg(*[F.max(_missing(df, name).cast("int")).alias(f"n{i}") for i, name in enumerate(numeric)]).first()
+    holed = [name for i, name in enumerate(numeric) if gaps[f"n{i}"]]
+    medians: dict[str, float | None] = {}
+    if holed:
+        row = df.agg(*[
+            F.median(F.when(~_missing(df, name), F.col(_q(name)).cast("double"))).alias(f"m{i}")
+            for i, name in enumerate(holed)
+        ]).first()
+        medians = {name: row[f"m{i}"] for i, name in enumerate(holed)}
+    return {name: (medians.get(name), name in medians) for name in numeric}
 
 
 def clean_fill_median(df: DataFrame, medians: dict[str, tuple[float | None, bool]] | None = None) -> DataFrame:
