@@ -16,6 +16,7 @@ import logging
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -75,11 +76,18 @@ def _initial_centres(cells: DataFrame, k: int, seed: int, max_iter: int) -> np.n
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    features = VectorAssembler(inputCols=["lat_rounded", "long_rounded"], outputCol="features").transform(cells)
-    # tol 0: MLlib iterates until no centre moves, which Lloyd's algorithm reaches in finitely
-    # many steps; the passes below then only confirm the fixed point.
-    model = KMeans(k=k, seed=seed, weightCol="frequency", maxIter=max_iter, tol=0.0,
-                   featuresCol="features").fit(features)
+    features = VectorAssembler(inputCols=["lat_rounded", "long_rounded"], outputCol="features").transform(
+        cells.select("lat_rounded", "long_rounded", "frequency"))
+    # The fit scans its input once per iteration; keep the small vector table in memory
+    # (spilling to disk if needed) for the duration of the fit only.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # tol 0: MLlib iterates until no centre moves, which Lloyd's algorithm reaches in
+        # finitely many steps; the passes below then only confirm the fixed point.
+        model = KMeans(k=k, seed=seed, weightCol="frequency", maxIter=max_iter, tol=0.0,
+                       featuresCol="features").fit(features)
+    finally:
+        features.unpersist()
     return np.array([list(c) for c in model.clusterCenters()], dtype=float)
 
 

@@ -24,8 +24,9 @@ def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that yield no business, with the reason; their stored rows are also written
     unchanged to a separate table so they can be retried."""
     responses = spread(read_table(spark, data_dir, "api_responses"))
-    snapshots.write_snapshot(api_feed.quarantined_responses(responses),
-                             output_path(spark, "quarantine", "api_responses"), "parquet")
+    base = output_path(spark, "quarantine", "api_responses")
+    snapshots.write_snapshot(api_feed.quarantined_responses(responses), base, "parquet",
+                             snapshots.fresh_stamp(spark, base))
     return api_feed.response_quarantine(responses)
 
 

@@ -31,10 +31,13 @@ def spread(df: DataFrame) -> DataFrame:
     many more splits than cores and passes through untouched; a small one stored as a
     single row group would otherwise be parsed by one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan's own splits.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_zoning_csv(spark: SparkSession, path: str, null_markers: tuple[str, ...] = CSV_NULL_MARKERS) -> DataFrame:
