@@ -43,3 +43,13 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark, odd):
+    """The session, the odd tables and their listing rows as read, for property tests."""
+    from tests.test_invariance import _listing_rows
+    from siterank.sources.tables import read_table
+
+    baseline = _listing_rows(read_table(spark, odd, "api_responses"), read_table(spark, odd, "search_pages"))
+    return spark, odd, baseline
