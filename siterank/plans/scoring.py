@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,17 @@ from siterank.operators import reports as R
 from siterank.operators import scoring as S
 from siterank.plans.feeds import listings
 from siterank.sources.catalog import latest_site_catalog
-from siterank.sources.snapshots import path_exists
+from siterank.sources import snapshots as SN
 from siterank.sources.tables import read_table
 
 DEFAULT_CATEGORY = "Mexican"
+
+# Columns of a stored strategy output.
+_STORED_SCHEMA = (
+    "strategy string, rank int, cluster_id int, category_count bigint, total_footfall bigint, avg_rating double, "
+    "avg_price double, business_density bigint, norm_total_footfall double, norm_avg_rating double, "
+    "norm_avg_price double, norm_category_count double, score double, category string"
+)
 DEFAULT_STRATEGY = "Low_Capital_Low_Risk"
 
 
@@ -56,15 +65,26 @@ def strategy_outputs_dir(spark: SparkSession) -> str:
     return output_path(spark, "strategies")
 
 
-def write_strategy_outputs(scored: DataFrame, category: str, out_dir: str) -> None:
-    """One output per (category, strategy); a rewrite replaces only the same pairs."""
+def _category_dir(out_dir: str, category: str) -> str:
+    return f"{out_dir}/category={quote(category, safe='')}"
+
+
+def write_strategy_outputs(scored: DataFrame, category: str, out_dir: str) -> str:
+    """Writes one output per (category, strategy) as a new version of the category.
+
+    Each run adds a version folder, partitioned by strategy, and never touches earlier
+    versions or other categories; readers take the newest complete version, so a rewrite
+    replaces exactly the outputs of the pairs it wrote. Returns the version stamp.
+    """
+    base = _category_dir(out_dir, category)
+    stamp = SN.fresh_stamp(scored.sparkSession, base)
     (
         scored.withColumn("category", F.lit(category))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("category", "strategy")
-        .parquet(out_dir)
+        .write.mode("errorifexists")
+        .partitionBy("strategy")
+        .parquet(f"{base}/snapshot={stamp}")
     )
+    return stamp
 
 
 def site_strategy_scoring(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
@@ -76,8 +96,14 @@ def site_strategy_scoring(spark: SparkSession, data_dir: str, category: str = DE
 
 
 def read_strategy_outputs(spark: SparkSession, out_dir: str, category: str, strategy: str | None = None) -> DataFrame:
-    """Stored ranked outputs of one category (and strategy); partition filters prune the rest."""
-    df = spark.read.option("basePath", out_dir).parquet(out_dir).where(F.col("category") == category)
+    """The newest complete stored outputs of one category (and strategy); no other category
+    is read, and the strategy filter prunes the other strategies' folders."""
+    base = _category_dir(out_dir, category)
+    stamps = SN.complete_stamps(spark, base)
+    if not stamps:
+        return spark.createDataFrame([], _STORED_SCHEMA)
+    folder = f"{base}/snapshot={stamps[-1]}"
+    df = spark.read.option("basePath", folder).parquet(folder)
     if strategy is not None:
         df = df.where(F.col("strategy") == strategy)
     return df
@@ -91,7 +117,7 @@ def strategy_output_scan(spark: SparkSession, data_dir: str, category: str = DEF
     """
     strategy = S.strategy_name(capital, risk)
     out_dir = out_dir or strategy_outputs_dir(spark)
-    if not _has_category_output(spark, out_dir, category):
+    if not SN.complete_stamps(spark, _category_dir(out_dir, category)):
         site_strategy_scoring(spark, data_dir, category, out_dir)
     return read_strategy_outputs(spark, out_dir, category, strategy).select(
         "strategy", "rank", "cluster_id", "score", "category_count", "total_footfall",
@@ -99,12 +125,6 @@ def strategy_output_scan(spark: SparkSession, data_dir: str, category: str = DEF
     )
 
 
-def _has_category_output(spark: SparkSession, out_dir: str, category: str) -> bool:
-    if not path_exists(spark, out_dir):
-        return False
-    return not read_strategy_outputs(spark, out_dir, category).limit(1).isEmpty()
-
-
 def ranked_sites(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
                  strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """All scored sites of one strategy in rank order."""

@@ -9,6 +9,7 @@ from siterank.config import DEFAULT_K, materialize, output_path
 from siterank.functions.labels import centre_label
 from siterank.operators import clustering as K
 from siterank.operators import zoning as Z
+from siterank.sources import snapshots as SN
 from siterank.sources.catalog import catalog_json
 from siterank.sources.tables import read_table, spread, table_path
 
@@ -93,7 +94,8 @@ def site_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out_
 
     Validates the zoning table, drops unzoned parcels, adds centroids, clusters the centroid
     cells, labels every parcel with the centre nearest its cell, and writes the clustered
-    parcels and the catalog (one keyed JSON object, no null cluster) under ``out_dir``.
+    parcels and the catalog (one keyed JSON object, no null cluster) as new time-stamped
+    snapshots under ``out_dir``; nothing already there is replaced.
     """
     require_valid_zoning(spark, data_dir)
     out_dir = out_dir or output_path(spark, "zoning")
@@ -102,6 +104,8 @@ def site_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out_
     labelled = K.nearest_centre(parcels, centres, "lat_rounded", "long_rounded")
     clustered = labelled.join(_labels(spark, table, len(centres)), "cluster", "left").select(
         "objectid", "centroid_latitude", "centroid_longitude", "cluster", "centroid_coord")
-    clustered.write.mode("overwrite").parquet(f"{out_dir}/clustered_parcels")
-    catalog_json(table).coalesce(1).write.mode("overwrite").text(f"{out_dir}/site_catalog")
-    return spark.read.parquet(f"{out_dir}/clustered_parcels")
+    stamp = SN.fresh_stamp(spark, f"{out_dir}/clustered_parcels", f"{out_dir}/site_catalog")
+    SN.write_snapshot(clustered, f"{out_dir}/clustered_parcels", "parquet", stamp)
+    # The catalog is one JSON object of at most k entries, written as one text file.
+    catalog_json(table).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/site_catalog/snapshot={stamp}")
+    return spark.read.parquet(f"{out_dir}/clustered_parcels/snapshot={stamp}")

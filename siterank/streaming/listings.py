@@ -3,7 +3,7 @@
 The stream keeps, per listing id, the row with the smallest probe key in Spark's state
 store (a streaming aggregation of ``min`` over a struct that starts with the key). Each
 micro-batch emits the ids whose best row changed, and ``foreachBatch`` writes them into
-the batch's own folder of an update log, overwriting that folder if a batch is replayed.
+a new folder of an update log for every attempt of the batch.
 The listing table is the minimum per id over the log, so a late row from an earlier probe
 replaces the older choice, and a replayed or repeated row changes nothing. Progress
 (source offsets and state) lives in the checkpoint folder, so a restart neither loses
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,12 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     return reader.option("basePath", os.path.dirname(path)).parquet(path + "*")
 
 
+# Version of the folder layout (checkpoint plus update log); part of the folder name.
+_LAYOUT = "update-log-2"
+
+
 def _stream_folder(spark: SparkSession, name: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(f"{source}|{_LAYOUT}".encode()).hexdigest()[:12]
     return output_path(spark, "streams", f"{name}-{tag}")
 
 
@@ -51,7 +56,9 @@ def first_probe_stream(rows: DataFrame, keys: list[str], order: list[str], colum
     log_dir = f"{folder}/log"
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/epoch={epoch_id}")
+        # Every attempt of a batch gets its own folder: a batch replayed after a restart adds
+        # the same rows again, which the minimum per key ignores, and nothing is replaced.
+        batch.write.mode("errorifexists").parquet(f"{log_dir}/batch={epoch_id}-{uuid.uuid4().hex}")
 
     return (
         best.writeStream.outputMode("update")
