@@ -58,3 +58,21 @@ def test_zoning_csv_reader_round_trip(spark, sf001):
     want = [plain(r) for r in zoning.collect()]
     got = [plain(r) for r in back.collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_strategy_outputs_are_versioned_per_category(spark, odd):
+    from siterank.plans import scoring
+
+    out = tempfile.mkdtemp(prefix="strategies-")
+    first = scoring.site_strategy_scoring(spark, odd, "Mexican", out).count()
+    scoring.site_strategy_scoring(spark, odd, "Thai", out)
+    again = scoring.site_strategy_scoring(spark, odd, "Mexican", out).count()
+    assert first == again > 0
+    mexican = os.path.join(out, "category=Mexican")
+    assert len([d for d in os.listdir(mexican) if d.startswith("snapshot=")]) == 2
+    assert len(SN.complete_stamps(spark, os.path.join(out, "category=Thai"))) == 1
+    scan = scoring.strategy_output_scan(spark, odd, "Mexican", "High", "Low", out)
+    assert {r["strategy"] for r in scan.collect()} == {"High_Capital_Low_Risk"}
+    assert scan.count() == first // 4
+    with pytest.raises(ValueError):
+        scoring.strategy_output_scan(spark, odd, "Mexican", "Medium", "Low", out)
