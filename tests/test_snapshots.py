@@ -76,3 +76,24 @@ def test_strategy_outputs_are_versioned_per_category(spark, odd):
     assert scan.count() == first // 4
     with pytest.raises(ValueError):
         scoring.strategy_output_scan(spark, odd, "Mexican", "Medium", "Low", out)
+
+
+def test_full_run_resumes_and_ignores_half_written_stages(spark, odd):
+    from siterank.plans import snapshots as jobs
+    from siterank.plans import scoring
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    expected = rows(scoring.scored_sites(spark, odd, "Mexican").select("strategy", "rank", "cluster_id", "score"))
+    run = tempfile.mkdtemp(prefix="run-")
+    # A stop during the first stage leaves a listing folder without its commit marker.
+    os.makedirs(os.path.join(run, "listings", "snapshot=20990101_000000"))
+    assert rows(jobs.process_and_analyze(spark, odd, "Mexican", run)) == expected
+    stamps = SN.complete_stamps(spark, os.path.join(run, "listings"))
+    assert len(stamps) == 1 and stamps[0] != "20990101_000000"
+    # A stop during the second stage: the listing stage is reused, the scores are redone.
+    os.makedirs(os.path.join(run, "strategies", "snapshot=20990101_000000"), exist_ok=True)
+    again = jobs.process_and_analyze(spark, odd, "Mexican", run)
+    assert rows(again) == expected
+    assert SN.complete_stamps(spark, os.path.join(run, "listings")) == stamps
