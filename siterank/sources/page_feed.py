@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from siterank.functions.listing import enabled_features
 from siterank.functions.variants import is_object, present_but_not_object
 from siterank.schemas import PAGE_ITEM_FIELDS
 

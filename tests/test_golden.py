@@ -25,6 +25,7 @@ def _listings(spark, rows):
     return spark.createDataFrame(rows, LISTINGS)
 
 
+# Made-up listings for the test: seven businesses over three sites and one unplaced row.
 PROFILE_ROWS = [
     ("a", "A", 100, 4.0, ["Mexican"], 1.0, 1.0, 1, 0, "yelp"),
     ("b", "B", 300, 5.0, ["Mexican", "Bars"], 1.0, 1.0, 3, 0, "yelp"),
@@ -146,12 +147,15 @@ def test_asof_prefers_greatest_latitude_then_objectid(spark):
 
 
 def _page(items_json: str) -> str:
+    """A made-up search page: a decoy config script, then the listing script."""
     return ('<html><head><script type="application/json" id="cfg">{"flags":{"restaurants":[]}}</script>'
             '<script type="application/json">{"windowVariables":{"__INITIAL_STATE__":{"multiSearch":'
             '{"restaurants":' + items_json + '}}}}</script></head></html>')
 
 
 def test_page_items_features_and_drop_rule(spark):
+    # Made-up restaurant items: one complete, one without a review, one with a null review,
+    # one whose neighbourhood is plain text, and one that is not an object.
     items = ('[{"restaurantId":7,"name":"Casa Uno","priceBand":{"name":"Moderate"},"primaryCuisine":{"name":"Mexican"},'
              '"features":{"outdoor":true,"counter":false,"note":"true","bar":true,"one":1,"none":null},'
              '"statistics":{"reviews":{"allTimeTextReviewCount":12,"ratings":{"overall":{"rating":4.5}}}},'
