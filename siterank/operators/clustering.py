@@ -123,6 +123,10 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
         centres = _sorted_centres(cells.select("lat_rounded", "long_rounded").collect())
     else:
         centres = _sorted_centres(_initial_centres(cells, k, seed, init_iter))
+        if len(centres) < k:
+            # The seeding found fewer distinct centres than asked: start the rest at the
+            # cells farthest from the centres found.
+            centres = _sorted_centres(np.vstack([centres, _farthest_cells(cells, centres, k - len(centres))]))
 
     for passes in range(1, max_refine + 1):
         assigned = nearest_centre(cells, centres, "lat_rounded", "long_rounded")
