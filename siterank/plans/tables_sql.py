@@ -6,8 +6,11 @@ DROP_UNZONED_SQL = "SELECT * FROM zoning_parcels WHERE ZONE_CMPLT IS NOT NULL AN
 # Rows of the newest old API snapshot.
 LATEST_API_SNAPSHOT_SQL = "SELECT * FROM api_snapshot_rows WHERE snapshot = (SELECT max(snapshot) FROM api_snapshot_rows)"
 
+# Permit times as UTC wall-clock timestamps, the way Spark returns them.
+_UTC_TIMES = "REPLACE (timezone('UTC', applied_at) AS applied_at, timezone('UTC', issued_at) AS issued_at)"
+
 # Permits without fully repeated rows.
-CLEAN_DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM permits"
+CLEAN_DISTINCT_ROWS_SQL = f"SELECT DISTINCT * {_UTC_TIMES} FROM permits"
 
 _PERMIT_COLUMNS = [
     "permit_id", "permit_nbr", "permit_type", "work_description", "status", "applied_at", "issued_at",
@@ -24,20 +27,26 @@ def _filled(c: str) -> str:
 
 # Permit rows with at least 80 percent of their columns filled.
 CLEAN_COMPLETENESS_FILTER_SQL = (
-    "SELECT * FROM permits WHERE (" + " + ".join(_filled(c) for c in _PERMIT_COLUMNS) + f") / {len(_PERMIT_COLUMNS)} >= 0.8"
+    f"SELECT * {_UTC_TIMES} FROM permits WHERE (" + " + ".join(_filled(c) for c in _PERMIT_COLUMNS)
+    + f") / {len(_PERMIT_COLUMNS)} >= 0.8"
 )
 
 _TEXT_COLUMNS = ["permit_nbr", "permit_type", "work_description", "status", "valuation", "units", "fee_paid",
                  "address", "zip_code"]
 
 # Permits with missing text replaced by 'unknown'.
+_TIME_COLUMNS = ["applied_at", "issued_at"]
+
 CLEAN_FILL_TEXT_SQL = "SELECT " + ", ".join(
-    f"COALESCE({c}, 'unknown') AS {c}" if c in _TEXT_COLUMNS else c for c in _PERMIT_COLUMNS
+    f"COALESCE({c}, 'unknown') AS {c}" if c in _TEXT_COLUMNS
+    else f"timezone('UTC', {c}) AS {c}" if c in _TIME_COLUMNS else c
+    for c in _PERMIT_COLUMNS
 ) + " FROM permits"
 
 # Permits with missing numbers replaced by the exact median of their column.
 CLEAN_FILL_MEDIAN_SQL = """
-SELECT permit_id, permit_nbr, permit_type, work_description, status, applied_at, issued_at, valuation, units,
+SELECT permit_id, permit_nbr, permit_type, work_description, status,
+       timezone('UTC', applied_at) AS applied_at, timezone('UTC', issued_at) AS issued_at, valuation, units,
        fee_paid,
        COALESCE(CAST(stories AS DOUBLE), (SELECT quantile_cont(stories, 0.5) FROM permits)) AS stories,
        address, zip_code,
@@ -49,7 +58,7 @@ FROM permits
 """
 
 # Zoning parcels and permits stacked by column name.
-UNION_SOURCES_SQL = "SELECT * FROM zoning_parcels UNION ALL BY NAME SELECT * FROM permits"
+UNION_SOURCES_SQL = f"SELECT * FROM zoning_parcels UNION ALL BY NAME SELECT * {_UTC_TIMES} FROM permits"
 
 # The reservation slot of every distinct probe date.
 NEXT_SATURDAY_SLOT_SQL = """
