@@ -17,6 +17,7 @@ from siterank.functions.listing import cuisine_to_categories
 from siterank.functions.prices import price_from_band, price_from_symbols
 from siterank.schemas import LISTING_COLUMNS
 
+# Source tags the listing table carries for the business-search API feed and the search page feed.
 API_SOURCE = "yelp"
 PAGE_SOURCE = "opentable"
 
