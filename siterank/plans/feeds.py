@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -84,6 +85,13 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_source_dedup(spark, data_dir)
 
 
+def listings_dir(spark: SparkSession, data_dir: str) -> str:
+    """The work folder of one input folder's listing snapshots."""
+    import hashlib
+
+    return output_path(spark, "listings", hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
+
+
 def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full process step: both feeds to de-duplicated listings, with snapshots.
 
@@ -93,7 +101,7 @@ def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     result is read back from the unified snapshot, so later work starts from the written
     table instead of recomputing the feeds.
     """
-    out_dir = out_dir or output_path(spark, "listings")
+    out_dir = out_dir or listings_dir(spark, data_dir)
     stamp = snapshots.fresh_stamp(spark, f"{out_dir}/yelp", f"{out_dir}/opentable", f"{out_dir}/unified")
     responses = spread(read_table(spark, data_dir, "api_responses"))
     pages = spread(read_table(spark, data_dir, "search_pages"))

@@ -97,3 +97,16 @@ def test_full_run_resumes_and_ignores_half_written_stages(spark, odd):
     again = jobs.process_and_analyze(spark, odd, "Mexican", run)
     assert rows(again) == expected
     assert SN.complete_stamps(spark, os.path.join(run, "listings")) == stamps
+
+
+def test_latest_listing_snapshot_reads_the_newest_complete_one(spark, odd):
+    from siterank.plans import feeds
+    from siterank.plans import snapshots as jobs
+
+    out = tempfile.mkdtemp(prefix="listings-")
+    first = jobs.latest_listing_snapshot(spark, odd, out)
+    stamp = first.first()["snapshot"]
+    assert sorted(map(tuple, first.drop("snapshot").collect()), key=str) == sorted(
+        map(tuple, feeds.listings(spark, odd).collect()), key=str)
+    os.makedirs(os.path.join(out, "unified", "snapshot=20990101_000000"))
+    assert jobs.latest_listing_snapshot(spark, odd, out).first()["snapshot"] == stamp
