@@ -76,6 +76,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), *parts)
 
 
+def dataset_path(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """The work folder of one kind of output for one input folder, so that outputs of
+    different input folders never mix."""
+    import hashlib
+
+    return output_path(spark, kind, hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
+
+
 def materialize(df, name: str):
     """Writes ``df`` as a Parquet table in the shared work folder and reads it back.
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from siterank.config import output_path
+from siterank.config import dataset_path
 from siterank.operators import listings as L
 from siterank.schemas import LISTINGS
 from siterank.sources import api_feed, page_feed, snapshots
@@ -25,7 +24,7 @@ def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses that yield no business, with the reason; their stored rows are also written
     unchanged to a separate table so they can be retried."""
     responses = spread(read_table(spark, data_dir, "api_responses"))
-    base = output_path(spark, "quarantine", "api_responses")
+    base = dataset_path(spark, "quarantine", data_dir)
     snapshots.write_snapshot(api_feed.quarantined_responses(responses), base, "parquet",
                              snapshots.fresh_stamp(spark, base))
     return api_feed.response_quarantine(responses)
@@ -87,9 +86,7 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_dir(spark: SparkSession, data_dir: str) -> str:
     """The work folder of one input folder's listing snapshots."""
-    import hashlib
-
-    return output_path(spark, "listings", hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
+    return dataset_path(spark, "listings", data_dir)
 
 
 def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

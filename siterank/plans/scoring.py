@@ -7,7 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.config import output_path
+from siterank.config import dataset_path
 from siterank.functions.labels import strategy_display, strategy_from_display
 from siterank.operators import categories as C
 from siterank.operators import reports as R
@@ -18,6 +18,7 @@ from siterank.sources import snapshots as SN
 from siterank.sources.tables import read_table
 
 DEFAULT_CATEGORY = "Mexican"
+DEFAULT_STRATEGY = "Low_Capital_Low_Risk"
 
 # Columns of a stored strategy output.
 _STORED_SCHEMA = (
@@ -25,7 +26,6 @@ _STORED_SCHEMA = (
     "avg_price double, business_density bigint, norm_total_footfall double, norm_avg_rating double, "
     "norm_avg_price double, norm_category_count double, score double, category string"
 )
-DEFAULT_STRATEGY = "Low_Capital_Low_Risk"
 
 
 def catalog_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ def scored_sites(spark: SparkSession, data_dir: str, category: str = DEFAULT_CAT
     return S.score_all_strategies(minmax_features(spark, data_dir, category))
 
 
-def strategy_outputs_dir(spark: SparkSession) -> str:
-    return output_path(spark, "strategies")
+def strategy_outputs_dir(spark: SparkSession, data_dir: str) -> str:
+    """The work folder of one input folder's stored strategy outputs."""
+    return dataset_path(spark, "strategies", data_dir)
 
 
 def _category_dir(out_dir: str, category: str) -> str:
@@ -90,7 +91,7 @@ def write_strategy_outputs(scored: DataFrame, category: str, out_dir: str) -> st
 def site_strategy_scoring(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
                           out_dir: str | None = None) -> DataFrame:
     """Scores and ranks all sites under the four strategies and writes one output per pair."""
-    out_dir = out_dir or strategy_outputs_dir(spark)
+    out_dir = out_dir or strategy_outputs_dir(spark, data_dir)
     write_strategy_outputs(scored_sites(spark, data_dir, category), category, out_dir)
     return read_strategy_outputs(spark, out_dir, category).select(*S.SCORED_COLUMNS)
 
@@ -113,10 +114,10 @@ def strategy_output_scan(spark: SparkSession, data_dir: str, category: str = DEF
                          capital: str = "Low", risk: str = "Low", out_dir: str | None = None) -> DataFrame:
     """The stored ranked output for one category and capital/risk choice.
 
-    The outputs are produced first if this category was never scored in the work folder.
+    The outputs are produced first if this category of this input folder was never scored.
     """
     strategy = S.strategy_name(capital, risk)
-    out_dir = out_dir or strategy_outputs_dir(spark)
+    out_dir = out_dir or strategy_outputs_dir(spark, data_dir)
     if not SN.complete_stamps(spark, _category_dir(out_dir, category)):
         site_strategy_scoring(spark, data_dir, category, out_dir)
     return read_strategy_outputs(spark, out_dir, category, strategy).select(

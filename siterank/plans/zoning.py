@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.config import DEFAULT_K, materialize, output_path
+from siterank.config import DEFAULT_K, dataset_path, materialize
 from siterank.functions.labels import centre_label
 from siterank.operators import clustering as K
 from siterank.operators import zoning as Z
@@ -98,7 +98,7 @@ def site_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out_
     snapshots under ``out_dir``; nothing already there is replaced.
     """
     require_valid_zoning(spark, data_dir)
-    out_dir = out_dir or output_path(spark, "zoning")
+    out_dir = out_dir or dataset_path(spark, "zoning", data_dir)
     centroids, _, table, centres = _cells_and_centres(spark, data_dir, k)
     parcels = Z.with_cell(centroids.select("objectid", "centroid_latitude", "centroid_longitude"))
     labelled = K.nearest_centre(parcels, centres, "lat_rounded", "long_rounded")
