@@ -216,3 +216,54 @@ FROM (SELECT DISTINCT primaryCuisine FROM ({PAGE_RESTAURANT_ITEMS_SQL}))
 ENABLED_FEATURES_SQL = f"""
 SELECT page_id, script_ordinal, position, features FROM ({PAGE_RESTAURANT_ITEMS_SQL})
 """
+
+# Per stored page: scripts found and used, items in the used scripts, items kept and dropped.
+PAGE_EXTRACT_REPORT_SQL = f"""
+WITH scripts AS (
+    SELECT page_id, UNNEST(s) AS script
+    FROM (SELECT page_id, regexp_extract_all(html, '{_SCRIPT_PATTERN.replace("'", "''")}', 1) AS s
+          FROM search_pages WHERE status = 200)
+),
+docs AS (SELECT page_id, CASE WHEN json_valid(script) THEN CAST(script AS JSON) END AS doc FROM scripts),
+used AS (
+    SELECT page_id, doc FROM docs
+    WHERE json_type(doc, '{_LISTING_PATH}') = 'ARRAY' AND json_array_length(doc, '{_LISTING_PATH}') > 0
+),
+items AS (SELECT page_id, UNNEST(json_extract(doc, '{_LISTING_PATH}[*]')) AS item FROM used),
+per_page AS (
+    SELECT p.page_id,
+           (SELECT count(*) FROM scripts s WHERE s.page_id = p.page_id) AS scripts,
+           (SELECT count(*) FROM used u WHERE u.page_id = p.page_id) AS used_scripts,
+           (SELECT count(*) FROM items i WHERE i.page_id = p.page_id) AS items,
+           (SELECT count(*) FROM items i WHERE i.page_id = p.page_id
+              AND json_type(item) = 'OBJECT' AND NOT ({_MALFORMED})) AS kept_items
+    FROM search_pages p
+)
+SELECT p.page_id, p.status,
+       CAST(CASE WHEN p.status = 200 THEN scripts ELSE 0 END AS INTEGER) AS scripts,
+       CAST(CASE WHEN p.status = 200 THEN used_scripts ELSE 0 END AS INTEGER) AS used_scripts,
+       CAST(CASE WHEN p.status = 200 THEN items ELSE 0 END AS INTEGER) AS items,
+       CAST(CASE WHEN p.status = 200 THEN kept_items ELSE 0 END AS INTEGER) AS kept_items,
+       CAST(CASE WHEN p.status = 200 THEN items - kept_items ELSE 0 END AS INTEGER) AS dropped_items
+FROM search_pages p JOIN per_page USING (page_id)
+"""
+
+# One manifest row per source: zoned parcels with k = 1000, and each feed's first-probe rows
+# with the number of catalog sites.
+SOURCE_MANIFEST_SQL = f"""
+WITH sites AS (
+    SELECT count(*) AS n FROM (
+        SELECT UNNEST(json_keys(CAST(catalog_json AS JSON))) AS k
+        FROM (SELECT catalog_json FROM site_catalog ORDER BY written_at DESC, version DESC LIMIT 1))
+),
+counts AS (
+    SELECT 'zoning' AS source,
+           (SELECT count(*) FROM zoning_parcels WHERE ZONE_CMPLT IS NOT NULL AND ZONE_CMPLT <> '') AS row_count,
+           CAST(1000 AS BIGINT) AS n_clusters
+    UNION ALL
+    SELECT 'yelp', (SELECT count(*) FROM ({API_FIRST_PROBE_DEDUP_SQL})), (SELECT n FROM sites)
+    UNION ALL
+    SELECT 'opentable', (SELECT count(*) FROM ({PAGE_FIRST_PROBE_DEDUP_SQL})), (SELECT n FROM sites)
+)
+SELECT source, row_count, n_clusters, row_count = 0 AS skipped FROM counts
+"""

@@ -238,3 +238,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY category, strategy ORDER BY scor
       FROM scored)
 WHERE rank <= 6
 """
+
+# Each catalog site as a '(lat, long)' label with four decimals, and the label read back.
+CENTRE_LABEL_SQL = f"""
+SELECT cluster_id, label,
+       CAST(trim(split_part(trim(label, '()'), ',', 1)) AS DOUBLE) AS lat_parsed,
+       CAST(trim(split_part(trim(label, '()'), ',', 2)) AS DOUBLE) AS long_parsed
+FROM (SELECT cluster_id,
+             '(' || printf('%.4f', round_even(lat, 4)) || ', ' || printf('%.4f', round_even(long, 4)) || ')' AS label
+      FROM ({LATEST_SITE_CATALOG_SQL}))
+"""
+
+# The stored output of the default category under the low capital, low risk strategy.
+STRATEGY_OUTPUT_SCAN_SQL = f"""
+SELECT strategy, rank, cluster_id, score, category_count, total_footfall, avg_rating, avg_price, business_density
+FROM ({SITE_STRATEGY_SCORING_SQL}) WHERE strategy = 'Low_Capital_Low_Risk'
+"""
+
+# The full run's result: every strategy's ranking for the default category.
+PROCESS_AND_ANALYZE_SQL = f"SELECT strategy, rank, cluster_id, score FROM ({SITE_STRATEGY_SCORING_SQL})"

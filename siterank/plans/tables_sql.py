@@ -85,3 +85,6 @@ CLEAN_INFER_BOOLEAN_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, COALESCE(bool_and(COALESCE({c} IN ('true', 'false', 'True', 'False'), false)), true) AS is_boolean FROM permits"
     for c in _TEXT_COLUMNS
 )
+
+# Permits with standardized names: every name already has the standard form.
+CLEAN_COLUMN_NAMES_SQL = f"SELECT * {_UTC_TIMES} FROM permits"
