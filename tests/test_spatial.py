@@ -125,3 +125,30 @@ def test_permit_asof_equals_brute_force(spark, sf01):
            for r in spatial.permit_zone_asof(spark, sf01).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert sum(1 for r in want if r[3] is not None) > 100
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_asof_random_points_equal_brute_force(spark, seed):
+    from siterank.operators.asof import asof_backward
+
+    rng = random.Random(seed)
+    # Made-up points on a few longitudes, with repeated latitudes and repeated permits.
+    lons = [-97.5, -97.5001, -97.4]
+    lats = [round(35 + rng.randint(0, 40) * 0.0001, 4) for _ in range(60)]
+    zones = [(i, f"Z{i}", rng.choice(lats), rng.choice(lons)) for i in range(80)]
+    zones += [(100 + i, f"S{i}", zones[i][2], zones[i][3]) for i in range(10)]
+    permits = [(i, round(rng.choice(lats) + rng.choice([0, 0.0001, 0.0005, 0.001, 0.0011, -0.0001]), 4), rng.choice(lons))
+               for i in range(200)]
+    permits += permits[:20] + [(999, None, -97.5)]
+    zdf = spark.createDataFrame(zones, "objectid bigint, ZONE_CMPLT string, zone_latitude double, longitude double")
+    pdf = spark.createDataFrame(permits, "permit_id bigint, latitude double, longitude double")
+    got = sorted(((r["permit_id"], r["latitude"], r["objectid"]) for r in asof_backward(
+        pdf, zdf, 0.001, right_lat="zone_latitude", right_lon="longitude", right_order="objectid").collect()), key=str)
+    want = []
+    for pid, plat, plon in permits:
+        best = None
+        for oid, _, zlat, zlon in zones:
+            if plat is not None and zlon == plon and 0 <= plat - zlat <= 0.001:
+                best = max(best, (zlat, oid)) if best else (zlat, oid)
+        want.append((pid, plat, best[1] if best else None))
+    assert got == sorted(want, key=str)
