@@ -34,3 +34,19 @@ def test_site_clustering_labels_every_zoned_parcel(spark, sf001):
     labelled = out.where("centroid_latitude IS NOT NULL")
     assert labelled.where("cluster IS NULL").count() == 0
     assert out.where("centroid_latitude IS NULL AND cluster IS NOT NULL").count() == 0
+
+
+def test_site_catalog_file_round_trips(spark, sf001):
+    import glob
+    import json
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="zoning-")
+    parcels = zoning.site_clustering(spark, sf001, k=25, out_dir=out)
+    (text_file,) = glob.glob(os.path.join(out, "site_catalog", "snapshot=*", "part-*"))
+    catalog = json.loads(open(text_file).read())
+    labels = {r["cluster"]: r["centroid_coord"] for r in parcels.where("cluster IS NOT NULL").collect()}
+    assert sorted(int(k) for k in catalog) == sorted(labels)
+    for key, centre in catalog.items():
+        assert labels[int(key)] == f"({centre['latitude']:.4f}, {centre['longitude']:.4f})"
