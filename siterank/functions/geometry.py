@@ -87,11 +87,12 @@ def _rings(kind: Column, body: Column) -> Column:
 
 
 def _ring_sums(closed: Column):
-    """Per-ring sums relative to the ring's first vertex, each a scalar aggregate.
+    """Per-ring sums relative to the ring's first vertex, in one walk over the edges.
 
     a2 is twice the signed area (zero for an open path), sx and sy the centroid moments,
     length the edge length, mx and my the length-weighted midpoint moments, px and py the
-    vertex sums. Every aggregate walks the edges once with a double accumulator.
+    vertex sums. The walk's result is bound once as a lambda variable, so reading its fields
+    never repeats the walk.
     """
     def sums(r: Column) -> Column:
         xs, ys = r["xs"], r["ys"]
@@ -99,31 +100,41 @@ def _ring_sums(closed: Column):
         x0, y0 = F.get(xs, 0), F.get(ys, 0)
         last = F.when(closed, n - 1).otherwise(n - 2)
         edges = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-
-        def ax(j): return F.get(xs, j) - x0
-        def ay(j): return F.get(ys, j) - y0
-        def bx(j): return F.get(xs, (j + 1) % n) - x0
-        def by(j): return F.get(ys, (j + 1) % n) - y0
-        def cross(j): return ax(j) * by(j) - bx(j) * ay(j)
-        def seg(j): return F.sqrt(F.pow(bx(j) - ax(j), 2) + F.pow(by(j) - ay(j), 2))
-
         zero = F.lit(0.0)
-
-        def total(f):
-            return F.aggregate(edges, zero, lambda acc, j: acc + f(j))
-
-        a2 = F.when(closed, total(cross)).otherwise(zero)
-        return F.struct(
-            r["sign"].alias("sign"), x0.alias("x0"), y0.alias("y0"), a2.alias("a2"),
-            total(lambda j: (ax(j) + bx(j)) * cross(j)).alias("sx"),
-            total(lambda j: (ay(j) + by(j)) * cross(j)).alias("sy"),
-            total(seg).alias("length"),
-            total(lambda j: seg(j) * (ax(j) + bx(j)) / 2).alias("mx"),
-            total(lambda j: seg(j) * (ay(j) + by(j)) / 2).alias("my"),
-            n.cast("double").alias("n"),
-            F.aggregate(xs, zero, lambda acc, v: acc + (v - x0)).alias("px"),
-            F.aggregate(ys, zero, lambda acc, v: acc + (v - y0)).alias("py"),
-        )
+        init = F.struct(*[zero.alias(k) for k in ("a2", "sx", "sy", "length", "mx", "my")])
+
+        def step(acc: Column, j: Column) -> Column:
+            # Coordinates of the edge's two ends relative to the first vertex, bound once.
+            ends = F.struct((F.get(xs, j) - x0).alias("ax"), (F.get(ys, j) - y0).alias("ay"),
+                            (F.get(xs, (j + 1) % n) - x0).alias("bx"), (F.get(ys, (j + 1) % n) - y0).alias("by"))
+
+            def add(e: Column) -> Column:
+                ax, ay, bx, by = e["ax"], e["ay"], e["bx"], e["by"]
+                c = ax * by - bx * ay
+                seg = F.sqrt((bx - ax) * (bx - ax) + (by - ay) * (by - ay))
+                return F.struct(
+                    (acc["a2"] + c).alias("a2"),
+                    (acc["sx"] + (ax + bx) * c).alias("sx"),
+                    (acc["sy"] + (ay + by) * c).alias("sy"),
+                    (acc["length"] + seg).alias("length"),
+                    (acc["mx"] + seg * (ax + bx) / 2).alias("mx"),
+                    (acc["my"] + seg * (ay + by) / 2).alias("my"),
+                )
+
+            return F.transform(F.array(ends), add)[0]
+
+        def finish(t: Column) -> Column:
+            return F.struct(
+                r["sign"].alias("sign"), x0.alias("x0"), y0.alias("y0"),
+                # An open line encloses no area, whatever its partial shoelace sums are.
+                F.when(closed, t["a2"]).otherwise(zero).alias("a2"),
+                t["sx"].alias("sx"), t["sy"].alias("sy"), t["length"].alias("length"),
+                t["mx"].alias("mx"), t["my"].alias("my"), n.cast("double").alias("n"),
+                F.aggregate(xs, zero, lambda acc, v: acc + (v - x0)).alias("px"),
+                F.aggregate(ys, zero, lambda acc, v: acc + (v - y0)).alias("py"),
+            )
+
+        return F.aggregate(edges, init, step, finish)
     return sums
 
 
