@@ -12,8 +12,6 @@ comma-separated coordinate must be two numbers.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -218,10 +216,6 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_m
     return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def metres_to_lat_degrees(metres: float, radius_m: float = EARTH_RADIUS_M) -> float:
-    return math.degrees(metres / radius_m)
-
-
 def polygon_rings(wkt: Column | str) -> Column:
     """array<struct<sign, xs, ys, ok>> of a POLYGON or MULTIPOLYGON: shells +1, holes -1."""
     wkt = F.col(wkt) if isinstance(wkt, str) else wkt

@@ -23,10 +23,12 @@ def matches_exact(target: str | None, categories: Column | str = "categories") -
 
 
 def filter_substring(listings: DataFrame, target: str | None) -> DataFrame:
+    """Listings with a category containing ``target``; all listings for null or ''."""
     return listings.where(matches_substring(target))
 
 
 def filter_exact(listings: DataFrame, target: str | None) -> DataFrame:
+    """Listings with exactly the category ``target``; all listings for null or ''."""
     return listings.where(matches_exact(target))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 # Share of filled columns a row needs to be kept.
 COMPLETENESS_THRESHOLD = 0.8
@@ -97,6 +97,7 @@ def clean_fill_median(df: DataFrame, medians: dict[str, tuple[float | None, bool
 
 
 def standard_name(name: str) -> str:
+    """A column name in lower case with spaces as underscores."""
     return name.lower().replace(" ", "_")
 
 
@@ -142,6 +143,7 @@ def infer_numeric_types(df: DataFrame) -> list[tuple[str, str]]:
 
 
 def apply_types(df: DataFrame, types: list[tuple[str, str]]) -> DataFrame:
+    """Casts each column inferred as bigint or double; text columns stay as they are."""
     change = {name: t for name, t in types if t != "string"}
     return df.select(*[
         F.col(_q(c)).cast(change[c]).alias(c) if c in change else F.col(_q(c)) for c in df.columns
@@ -163,6 +165,7 @@ def infer_boolean_columns(df: DataFrame) -> list[tuple[str, bool]]:
 
 
 def apply_booleans(df: DataFrame, flags: list[tuple[str, bool]]) -> DataFrame:
+    """Turns each column flagged boolean into true (true, True) or false (false, False)."""
     convert = {name for name, ok in flags if ok}
     truthy = [w for w, v in BOOLEAN_WORDS.items() if v]
     return df.select(*[
@@ -213,9 +216,6 @@ def with_suffixes(left: DataFrame, right: DataFrame, keep: set[str], left_suffix
     return left, right
 
 
-def is_timestamp(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, TimestampType)
-
 
 def clean_sources(tables: dict[str, DataFrame], merge=None) -> DataFrame:
     """Cleans each named table and combines them.

@@ -39,6 +39,7 @@ SCORED_COLUMNS = ["strategy", "rank"] + MINMAX_COLUMNS + ["score"]
 
 
 def check_strategy(strategy: str) -> str:
+    """The strategy name itself, or ValueError when it is not one of the four."""
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy {strategy!r}; expected one of {sorted(STRATEGIES)}")
     return strategy
@@ -107,6 +108,7 @@ def strategy_score(strategy: str) -> Column:
 
 
 def score_strategy(features: DataFrame, strategy: str) -> DataFrame:
+    """(cluster_id, score) of every scaled profile under one strategy."""
     return features.select("cluster_id", strategy_score(strategy).alias("score"))
 
 

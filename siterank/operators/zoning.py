@@ -27,6 +27,7 @@ def round4(col: Column) -> Column:
 
 
 def with_cell(parcels: DataFrame, lat_col: str = "centroid_latitude", long_col: str = "centroid_longitude") -> DataFrame:
+    """Adds the four-decimal grid cell (lat_rounded, long_rounded) of each centroid."""
     return parcels.withColumn("lat_rounded", round4(F.col(lat_col))).withColumn("long_rounded", round4(F.col(long_col)))
 
 

@@ -41,10 +41,12 @@ def page_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_rows(spark: SparkSession, data_dir: str, distinct_responses: bool = True) -> DataFrame:
+    """API business rows as unified listing columns with their probe order."""
     return L.normalize_api(api_feed.business_rows(spread(read_table(spark, data_dir, "api_responses")), distinct_responses))
 
 
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page items as unified listing columns with their probe order."""
     return L.normalize_page(page_feed.restaurant_items(spread(read_table(spark, data_dir, "search_pages"))))
 
 

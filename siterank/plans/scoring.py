@@ -29,6 +29,7 @@ _STORED_SCHEMA = (
 
 
 def catalog_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites of the newest stored catalog version."""
     return latest_site_catalog(read_table(spark, data_dir, "site_catalog"))
 
 

@@ -49,6 +49,7 @@ STRATEGY_FORMULAS = {
 
 
 def score_sql(strategy: str) -> str:
+    """SQL of one strategy's score for every profiled site."""
     return f"SELECT cluster_id, {STRATEGY_FORMULAS[strategy]} AS score FROM ({MINMAX_FEATURES_SQL})"
 
 

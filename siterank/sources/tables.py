@@ -16,6 +16,7 @@ CSV_NULL_MARKERS = ("NA", "null", "NULL", "None")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet path of a stored table in a folder of tables."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
