@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -123,3 +125,17 @@ def distinct_by_text(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray
     fresh = np.ones(len(values), dtype=bool)
     fresh[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
     return values[fresh], np.searchsorted(row[fresh], np.arange(len(bounds)))
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` take about ``most_bytes``, one row at least.
+
+    Array arithmetic needs many times the memory of the texts; this bounds it.
+    """
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            stop = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most_bytes, side="right")))
+            yield batch.slice(at, stop - at)
+            at = stop

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from siterank.llm.cells import cells
 from siterank.llm.components import connected_components, local_components
-from siterank.llm.hashing import distinct_by_text, mix, shingle_hashes, word_hashes
+from siterank.llm.hashing import distinct_by_text, mix, shingle_hashes, slices, word_hashes
 from siterank.llm.scratch import Scratch
 from siterank.sources.tables import spread, table_path
 
@@ -90,7 +90,7 @@ def fewest_matches(compared: int, threshold: float, tolerance: float) -> int:
 
 def _classes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Each text's class (a hash of its n-gram set), its number of n-grams and its band keys."""
-    for batch in batches:
+    for batch in slices(batches, "text"):
         grams, bounds = ngram_sets(batch.column("text"), size)
         full = np.flatnonzero(np.diff(bounds))
         key, count = np.zeros(len(batch), dtype=np.uint64), np.diff(bounds)
