@@ -26,6 +26,9 @@ from siterank.sources.tables import spread, table_path
 
 # The SimHash has BLOCKS blocks of 32 bits.
 BLOCKS = 8
+# Of the first 64 bits, unrelated lines differ in about 30 and lines with a tenth of their words
+# changed in about 8; a pair with more than this many is no candidate.
+FAR_BITS = 20
 # Words of up to this many bytes are common to most lines and say little about one.
 SHORT_WORD = 3
 # Characters that a block of a cell holds; each line counts for at least LINE_WEIGHT of them.
@@ -59,7 +62,7 @@ def block_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with words: its document, position, length, key (hash of its words) and block keys."""
+    """Every line with words: its document, position, length, key (hash of its words), SimHash start and block keys."""
     for batch in slices(batches, "text"):
         lines = pc.split_pattern(batch.column("text"), "\n")
         starts, flat = lines.offsets.to_numpy() - lines.offsets[0].as_py(), pc.utf8_lower(lines.flatten())
@@ -71,11 +74,13 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(words)) - np.repeat(cuts[:-1], np.diff(cuts))
         key = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), cuts[:-1]))
         doc = np.searchsorted(starts, full, side="right") - 1
-        keys = block_keys(simhash(words, lengths, cuts))
+        hashes = simhash(words, lengths, cuts)
+        keys = block_keys(hashes)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id").take(pa.array(doc)), "text_key": batch.column("text_key").take(pa.array(doc)),
             "pos": pa.array((full - starts[doc]).astype(np.int32)), "line_key": pa.array(key.astype(np.int64)),
             "n_chars": pc.utf8_length(flat).take(pa.array(full)).cast(pa.int32()),
+            "start": pa.array(np.ascontiguousarray(hashes[:, :2]).view(np.int64).ravel()),
             "blocks": pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BLOCKS), pa.int32()), pa.array(keys.ravel())),
         })
 
@@ -160,16 +165,18 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     texts = _texts(docs).select("doc_id", "text_key", "text")
-    schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, blocks array<long>"
+    schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, start long, blocks array<long>"
     rows = scratch.save(spread(texts).mapInArrow(_line_rows, schema), "rows")
     lines = rows.groupBy("line_key").agg(
         F.min(F.struct("doc_id", "text_key", "pos")).alias("first"), F.count("*").alias("times"), F.max("n_chars").alias("n_chars"))
     lines = scratch.save(lines, "lines")
 
-    # Lines next to each other in a block form a chain; chains join into loose clusters.
-    blocks = rows.select("line_key", F.explode("blocks").alias("block")).distinct()
-    before = F.lag("line_key").over(Window.partitionBy("block").orderBy("line_key"))
-    chains = blocks.select(F.col("line_key").alias("a"), before.alias("b")).where("b is not null")
+    # Lines next to each other in a block form a chain, if the rest of their SimHashes is near
+    # enough that they did not meet by chance; chains join into loose clusters.
+    blocks = rows.select("line_key", "start", F.explode("blocks").alias("block")).distinct()
+    before = F.lag(F.struct("line_key", "start")).over(Window.partitionBy("block").orderBy("start", "line_key"))
+    chains = blocks.select(F.col("line_key").alias("a"), "start", before.alias("before")).where(
+        F.bit_count(F.col("start").bitwiseXOR(F.col("before.start"))) <= FAR_BITS).select("a", F.col("before.line_key").alias("b"))
     clusters = scratch.save(connected_components(chains, scratch, "clusters"), "clusters")
 
     members = clusters.join(lines, clusters.node == lines.line_key).select("component", "line_key", "n_chars", "first.*")
