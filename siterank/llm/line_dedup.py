@@ -182,7 +182,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     members = clusters.join(lines, clusters.node == lines.line_key).select("component", "line_key", "n_chars", "first.*")
     placed = scratch.save(cells(members, "component", "line_key", F.col("n_chars") + LINE_WEIGHT, BLOCK_WEIGHT), "placed")
     split = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    held = placed.withColumnRenamed("doc_id", "_id").join(split, ["text_key", "pos"]).where(F.col("_id").eqNullSafe(F.col("doc_id")))
+    # The members grow with the documents, so they are never broadcast.
+    held = placed.withColumnRenamed("doc_id", "_id").hint("merge").join(split, ["text_key", "pos"]).where(F.col("_id").eqNullSafe(F.col("doc_id")))
 
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, threshold)
@@ -210,7 +211,7 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     removed = repeated_lines(docs, threshold).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed").alias("_removed"))
     keyed = docs.withColumn("_text_key", _text_key())
-    joined = keyed.join(removed, (F.col("_text_key") == F.col("_key")) & F.col("_id").eqNullSafe(F.col("doc_id")), "left")
+    joined = keyed.join(removed.hint("merge"), (F.col("_text_key") == F.col("_key")) & F.col("_id").eqNullSafe(F.col("doc_id")), "left")
     rest = F.expr(r"""transform(array(split(text, '\n')), lines -> array_join(transform(
         array_except(sequence(0, size(lines) - 1), _removed), i -> lines[i]), '\n'))[0]""")
     return joined.withColumns({

@@ -197,7 +197,8 @@ def ngram_jaccard_join(docs: DataFrame, threshold: float = 0.8, size: int = 5, t
         "component", "class_key", "copies", "n_grams", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     placed = cells(members, "component", "class_key", F.col("n_grams") + TEXT_WEIGHT, BLOCK_WEIGHT)
     placed = scratch.save(placed, "placed")
-    held = placed.join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
+    # The members grow with the documents, so they are never broadcast.
+    held = placed.hint("merge").join(texts, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
 
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, size, threshold, tolerance)
