@@ -62,12 +62,11 @@ class Index:
         """The lists by distance, the nearest first."""
         return np.argsort((self.centres**2).sum(axis=1) - 2 * turned @ self.centres.T, axis=1, kind="stable")
 
-    def to_beat(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Each query's k-th best product with the sample, which the answer can only better."""
-        if len(self.ids) <= self.k:
-            return np.full(len(queries), -np.inf)
+    def best(self, queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The k best sample vectors for each query: their places and products, the best first."""
         products = np.where(self.ids == ids[:, None], -np.inf, queries @ self.sample.T)
-        return -np.partition(-products, self.k - 1, axis=1)[:, self.k - 1]
+        top = np.argsort(-products, axis=1, kind="stable")[:, : self.k]
+        return top, np.take_along_axis(products, top, axis=1)
 
     def _probes(self) -> int:
         """The fewest lists that hold COVERED of the neighbours that sample vectors have in the sample."""
@@ -151,7 +150,9 @@ def nearest_vectors(table: DataFrame, asks: Column, k: int = 20) -> DataFrame:
             bound = np.full(len(own), -np.inf)
             if asking.any():
                 ids = batch.column("vec_id").to_numpy()[asking]
-                bound[asking] = shared.value.to_beat(own[asking], ids)
+                products = shared.value.best(own[asking], ids)[1]
+                if products.shape[1] == k:  # what the sample has, the answer can only better
+                    bound[asking] = products[:, -1]
                 probed = shared.value.near(shared.value.rotate(own[asking], queries=True))[:, : shared.value.probes]
                 for i, some in zip(np.flatnonzero(asking), probed.tolist(), strict=True):
                     lists[i] = some
@@ -171,6 +172,19 @@ def nearest_vectors(table: DataFrame, asks: Column, k: int = 20) -> DataFrame:
 
     found = dealt.select("vec_id", "embedding", "asks", "to_beat", *cell).groupBy("list", "v", "q").applyInArrow(
         search, "query_id long, vec_id long, score double")
+
+    def from_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, ids = matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
+            if len(batch):
+                top, products = shared.value.best(own, ids)
+                q, place = np.nonzero(np.isfinite(products))
+                at = top[q, place]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[q], shared.value.ids[at], (own[q] * shared.value.sample[at]).sum(axis=1))], ["query_id", "vec_id", "score"])
+
+    # The sample's own best may lie in lists that a query does not probe.
+    found = found.unionByName(vectors.where(asks).select("vec_id", "embedding").mapInArrow(from_sample, found.schema))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
