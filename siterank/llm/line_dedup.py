@@ -183,7 +183,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     placed = scratch.save(cells(members, "component", "line_key", F.col("n_chars") + LINE_WEIGHT, BLOCK_WEIGHT), "placed")
     split = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     # The members grow with the documents, so they are never broadcast.
-    held = placed.withColumnRenamed("doc_id", "_id").hint("merge").join(split, ["text_key", "pos"]).where(F.col("_id").eqNullSafe(F.col("doc_id")))
+    held = placed.withColumnRenamed("doc_id", "_repeated_id").hint("merge").join(split, ["text_key", "pos"]).where(F.col("_repeated_id").eqNullSafe(F.col("doc_id")))
 
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, threshold)
@@ -209,16 +209,16 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     text are treated alike.
     """
     removed = repeated_lines(docs, threshold).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("removed").alias("_removed"))
-    keyed = docs.withColumn("_text_key", _text_key())
-    joined = keyed.join(removed.hint("merge"), (F.col("_text_key") == F.col("_key")) & F.col("_id").eqNullSafe(F.col("doc_id")), "left")
+        F.col("doc_id").alias("_repeated_id"), F.col("text_key").alias("_repeated_key"), F.col("removed").alias("_repeated_at"))
+    keyed = docs.withColumn("_repeated_text", _text_key())
+    joined = keyed.join(removed.hint("merge"), (F.col("_repeated_text") == F.col("_repeated_key")) & F.col("_repeated_id").eqNullSafe(F.col("doc_id")), "left")
     rest = F.expr(r"""transform(array(split(text, '\n')), lines -> array_join(transform(
-        array_except(sequence(0, size(lines) - 1), _removed), i -> lines[i]), '\n'))[0]""")
+        array_except(sequence(0, size(lines) - 1), _repeated_at), i -> lines[i]), '\n'))[0]""")
     return joined.withColumns({
         "n_lines": F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)),
-        "n_removed": F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")),
-        "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest),
-    }).drop("_id", "_key", "_removed", "_text_key")
+        "n_removed": F.when(F.col("_repeated_at").isNull(), 0).otherwise(F.size("_repeated_at")),
+        "text": F.when(F.col("_repeated_at").isNull(), F.col("text")).otherwise(rest),
+    }).drop("_repeated_id", "_repeated_key", "_repeated_at", "_repeated_text")
 
 
 def _text_key() -> Column:
