@@ -139,9 +139,10 @@ def _store(rows: DataFrame, folder: str, bits: int, derive: Callable[[int, np.nd
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        held = [batch for batch in batches if len(batch)]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         store, path = open_folder(folder)
         store.create_dir(path)
         kinds, keys = table.column("kind").to_numpy(), table.column("key").to_numpy().view(np.uint64)
