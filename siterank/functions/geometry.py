@@ -19,15 +19,17 @@ from siterank.config import EARTH_RADIUS_M
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
 _PAIR = rf"^\s*{_NUM}\s+{_NUM}\s*$"
-# Parenthesis skeletons (everything but parentheses removed) of each supported type.
+# Parenthesis skeletons (everything but parentheses removed) of each supported type. Groups
+# repeat possessively: Java then loops over them, where it would else recurse once for each
+# part or hole and overflow the stack.
 _SKELETONS = {
     "POINT": r"^\(\)$",
     "LINESTRING": r"^\(\)$",
-    "POLYGON": r"^\((?:\(\))+\)$",
-    "MULTIPOLYGON": r"^\((?:\((?:\(\))+\))+\)$",
+    "POLYGON": r"^\((?:\(\))++\)$",
+    "MULTIPOLYGON": r"^\((?:\((?:\(\))++\))++\)$",
 }
 # One polygon inside a MULTIPOLYGON (or the body of a POLYGON): its parenthesised rings.
-_POLYGON_GROUP = r"\(\s*(\([^()]*\)(?:\s*,\s*\([^()]*\))*)\s*\)"
+_POLYGON_GROUP = r"\(\s*+(\([^()]*+\)(?:\s*+,\s*+\([^()]*+\))*+)\s*+\)"
 _RING = r"\(([^()]*)\)"
 
 
@@ -36,7 +38,7 @@ def _kind(wkt: Column) -> Column:
 
 
 def _body(wkt: Column) -> Column:
-    return F.regexp_extract(wkt, r"^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
+    return F.regexp_extract(wkt, r"(?s)^\s*[A-Za-z]+\s*(\(.*\))\s*$", 1)
 
 
 def _skeleton_ok(kind: Column, body: Column) -> Column:

@@ -21,9 +21,9 @@ TEXT_FILL = "unknown"
 BOOLEAN_WORDS = {"true": True, "True": True, "false": False, "False": False}
 
 # A whole number: optional sign and decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with at most one point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _is_float(dtype) -> bool:
@@ -31,7 +31,7 @@ def _is_float(dtype) -> bool:
 
 
 def _missing(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
+    c = F.col(_q(name))
     if _is_float(df.schema[name].dataType):
         return c.isNull() | F.isnan(c)
     return c.isNull()

@@ -33,18 +33,18 @@ def catalog_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_site_catalog(read_table(spark, data_dir, "site_catalog"))
 
 
-def site_profiles(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+def site_profiles(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
     """Competition, demand, rating and price profile of each site for a category."""
     return S.site_profiles(listings(spark, data_dir), category)
 
 
-def minmax_features(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+def minmax_features(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
     """The profiles with the four features scaled to 0..1 over the profiled sites."""
     return S.minmax_features(site_profiles(spark, data_dir, category))
 
 
 def _score(strategy: str):
-    def job(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    def job(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
         return S.score_strategy(minmax_features(spark, data_dir, category), strategy)
     job.__doc__ = f"Score of every profiled site under {strategy}."
     job.__name__ = f"score_{strategy.lower()}"
@@ -57,7 +57,7 @@ score_high_capital_high_risk = _score("High_Capital_High_Risk")
 score_high_capital_low_risk = _score("High_Capital_Low_Risk")
 
 
-def scored_sites(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+def scored_sites(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
     """Every profiled site under all four strategies, ranked (no output written)."""
     return S.score_all_strategies(minmax_features(spark, data_dir, category))
 
@@ -67,11 +67,12 @@ def strategy_outputs_dir(spark: SparkSession, data_dir: str) -> str:
     return dataset_path(spark, "strategies", data_dir)
 
 
-def _category_dir(out_dir: str, category: str) -> str:
-    return f"{out_dir}/category={quote(category, safe='')}"
+def _category_dir(out_dir: str, category: str | None) -> str:
+    """The folder of a category's outputs; that of all restaurants is for no category."""
+    return f"{out_dir}/category={quote(category, safe='')}" if category else f"{out_dir}/all_categories"
 
 
-def write_strategy_outputs(scored: DataFrame, category: str, out_dir: str) -> str:
+def write_strategy_outputs(scored: DataFrame, category: str | None, out_dir: str) -> str:
     """Writes one output per (category, strategy) as a new version of the category.
 
     Each run adds a version folder, partitioned by strategy, and never touches earlier
@@ -81,7 +82,7 @@ def write_strategy_outputs(scored: DataFrame, category: str, out_dir: str) -> st
     base = _category_dir(out_dir, category)
     stamp = SN.fresh_stamp(scored.sparkSession, base)
     (
-        scored.withColumn("category", F.lit(category))
+        scored.withColumn("category", F.lit(category).cast("string"))
         .write.mode("errorifexists")
         .partitionBy("strategy")
         .parquet(f"{base}/snapshot={stamp}")
@@ -89,7 +90,7 @@ def write_strategy_outputs(scored: DataFrame, category: str, out_dir: str) -> st
     return stamp
 
 
-def site_strategy_scoring(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def site_strategy_scoring(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                           out_dir: str | None = None) -> DataFrame:
     """Scores and ranks all sites under the four strategies and writes one output per pair."""
     out_dir = out_dir or strategy_outputs_dir(spark, data_dir)
@@ -97,7 +98,7 @@ def site_strategy_scoring(spark: SparkSession, data_dir: str, category: str = DE
     return read_strategy_outputs(spark, out_dir, category).select(*S.SCORED_COLUMNS)
 
 
-def read_strategy_outputs(spark: SparkSession, out_dir: str, category: str, strategy: str | None = None) -> DataFrame:
+def read_strategy_outputs(spark: SparkSession, out_dir: str, category: str | None, strategy: str | None = None) -> DataFrame:
     """The newest complete stored outputs of one category (and strategy); no other category
     is read, and the strategy filter prunes the other strategies' folders."""
     base = _category_dir(out_dir, category)
@@ -105,13 +106,14 @@ def read_strategy_outputs(spark: SparkSession, out_dir: str, category: str, stra
     if not stamps:
         return spark.createDataFrame([], _STORED_SCHEMA)
     folder = f"{base}/snapshot={stamps[-1]}"
-    df = spark.read.option("basePath", folder).parquet(folder)
+    # A category without a match left no file to take a schema from.
+    df = spark.read.schema(_STORED_SCHEMA).option("basePath", folder).parquet(folder)
     if strategy is not None:
         df = df.where(F.col("strategy") == strategy)
     return df
 
 
-def strategy_output_scan(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def strategy_output_scan(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                          capital: str = "Low", risk: str = "Low", out_dir: str | None = None) -> DataFrame:
     """The stored ranked output for one category and capital/risk choice.
 
@@ -127,21 +129,21 @@ def strategy_output_scan(spark: SparkSession, data_dir: str, category: str = DEF
     )
 
 
-def ranked_sites(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def ranked_sites(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                  strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """All scored sites of one strategy in rank order."""
     S.check_strategy(strategy)
     return S.ranked_sites(scored_sites(spark, data_dir, category), strategy)
 
 
-def top_k_sites(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def top_k_sites(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                 strategy: str = DEFAULT_STRATEGY, k: int = 6) -> DataFrame:
     """The k best sites of one strategy."""
     S.check_strategy(strategy)
     return S.ranked_sites(scored_sites(spark, data_dir, category), strategy, k)
 
 
-def dashboard_top_sites(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def dashboard_top_sites(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                         strategy: str = DEFAULT_STRATEGY, n: int = 6) -> DataFrame:
     """The dashboard table of the n best sites."""
     S.check_strategy(strategy)
@@ -150,26 +152,26 @@ def dashboard_top_sites(spark: SparkSession, data_dir: str, category: str = DEFA
     return R.dashboard_top_sites(scored, strategy, all_listings, catalog_sites(spark, data_dir), n)
 
 
-def top_sites_summary(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def top_sites_summary(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                       strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """The dashboard metrics over the six best sites."""
     return R.top_sites_summary(dashboard_top_sites(spark, data_dir, category, strategy))
 
 
-def heat_points(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def heat_points(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                 strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """One map point per scored site."""
     S.check_strategy(strategy)
     return R.heat_points(scored_sites(spark, data_dir, category), strategy, catalog_sites(spark, data_dir))
 
 
-def score_histogram(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def score_histogram(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                     strategy: str = DEFAULT_STRATEGY, bins: int = 30) -> DataFrame:
     """Score distribution in equal-width bins."""
     return R.score_histogram(ranked_sites(spark, data_dir, category, strategy), bins)
 
 
-def score_box_stats(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY,
+def score_box_stats(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY,
                     strategy: str = DEFAULT_STRATEGY) -> DataFrame:
     """Box-plot statistics of the scores."""
     return R.score_box_stats(ranked_sites(spark, data_dir, category, strategy))
@@ -210,7 +212,7 @@ def category_sweep_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.category_sweep(listings(spark, data_dir))
 
 
-def strategy_label(spark: SparkSession, data_dir: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
+def strategy_label(spark: SparkSession, data_dir: str, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
     """Stored strategy names with their display names, both ways."""
     names = scored_sites(spark, data_dir, category).select("strategy").distinct()
     return names.select(

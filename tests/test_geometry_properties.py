@@ -52,3 +52,13 @@ def test_centroid_ignores_direction_and_start(spark, pts, shift):
         for form in ("forward", "reversed", "shifted"):
             gx, gy = got[(i, form)]
             assert gx == pytest.approx(x, abs=1e-9) and gy == pytest.approx(y, abs=1e-9)
+
+
+def test_many_parts_many_holes_and_line_breaks(spark):
+    square = "((0 0, 2 0, 2 2, 0 2, 0 0))"
+    holes = ", ".join(["(0 0, 1 0, 1 1, 0 0)"] * 20000)
+    texts = ["MULTIPOLYGON (" + ", ".join([square] * 20000) + ")", f"POLYGON ((0 0, 900 0, 900 900, 0 900, 0 0), {holes})", "POLYGON\n((0 0,\n 2 0, 2 2,\r\n 0 2, 0 0))"]
+    rows = with_centroid(spark.createDataFrame(list(enumerate(texts)), "i int, g string"), "g").orderBy("i").collect()
+    got = [(r["centroid_longitude"], r["centroid_latitude"]) for r in rows]
+    assert got[0] == pytest.approx((1, 1)) and got[2] == pytest.approx((1, 1))
+    assert None not in got[1]

@@ -78,25 +78,54 @@ def test_strategy_outputs_are_versioned_per_category(spark, odd):
         scoring.strategy_output_scan(spark, odd, "Mexican", "Medium", "Low", out)
 
 
-def test_full_run_resumes_and_ignores_half_written_stages(spark, odd):
-    from siterank.plans import snapshots as jobs
+def test_full_run_resumes_only_a_stopped_run(spark, odd, monkeypatch):
     from siterank.plans import scoring
+    from siterank.plans import snapshots as jobs
 
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
 
+    def stop(*args):
+        raise KeyboardInterrupt
+
     expected = rows(scoring.scored_sites(spark, odd, "Mexican").select("strategy", "rank", "cluster_id", "score"))
-    run = tempfile.mkdtemp(prefix="run-")
-    # A stop during the first stage leaves a listing folder without its commit marker.
-    os.makedirs(os.path.join(run, "listings", "snapshot=20990101_000000"))
-    assert rows(jobs.process_and_analyze(spark, odd, "Mexican", run)) == expected
-    stamps = SN.complete_stamps(spark, os.path.join(run, "listings"))
-    assert len(stamps) == 1 and stamps[0] != "20990101_000000"
-    # A stop during the second stage: the listing stage is reused, the scores are redone.
-    os.makedirs(os.path.join(run, "strategies", "snapshot=20990101_000000"), exist_ok=True)
-    again = jobs.process_and_analyze(spark, odd, "Mexican", run)
-    assert rows(again) == expected
-    assert SN.complete_stamps(spark, os.path.join(run, "listings")) == stamps
+    out = tempfile.mkdtemp(prefix="run-")
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(jobs, "write_strategy_outputs", stop)
+        jobs.process_and_analyze(spark, odd, "Mexican", out)
+    unified = os.path.join(out, "listings", "unified")
+    first = SN.complete_stamps(spark, unified)
+    assert rows(jobs.process_and_analyze(spark, odd, "Mexican", out)) == expected
+    assert SN.complete_stamps(spark, unified) == first
+    # The run has ended, so the next one reads the feeds again.
+    assert rows(jobs.process_and_analyze(spark, odd, "Mexican", out)) == expected
+    assert len(SN.complete_stamps(spark, unified)) == 2
+    scan = scoring.strategy_output_scan(spark, odd, "Mexican", "High", "Low", os.path.join(out, "strategies"))
+    assert scan.count() == len(expected) // 4
+
+
+def test_a_second_run_sees_changed_inputs(spark, odd):
+    import shutil
+
+    from siterank.plans import snapshots as jobs
+
+    data, out = tempfile.mkdtemp(prefix="changed-"), tempfile.mkdtemp(prefix="run-")
+    shutil.copy(os.path.join(odd, "search_pages.parquet"), data)
+    responses = spark.read.parquet(os.path.join(odd, "api_responses.parquet"))
+    responses.write.parquet(os.path.join(data, "api_responses.parquet"))
+    before = jobs.process_and_analyze(spark, data, None, out).count()
+    responses.where("cluster_id = 17").write.mode("overwrite").parquet(os.path.join(data, "api_responses.parquet"))
+    assert jobs.process_and_analyze(spark, data, None, out).count() < before
+
+
+@pytest.mark.parametrize("category", [None, "No such food"])
+def test_any_category_can_be_scored(spark, odd, category):
+    from siterank.plans import scoring
+
+    out = tempfile.mkdtemp(prefix="strategies-")
+    got = scoring.site_strategy_scoring(spark, odd, category, out)
+    assert (got.count() > 0) == (category is None)
+    assert scoring.strategy_output_scan(spark, odd, category, out_dir=out).count() == got.count() // 4
 
 
 def test_latest_listing_snapshot_reads_the_newest_complete_one(spark, odd):
