@@ -29,7 +29,8 @@ START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
 WORDS, PAIRS, CONTEXTS, ENDINGS = range(4)
 # What a counted row holds: its kind, its hash, and up to three counts.
 ROW = "kind int, key long, a long, b long, c long"
-_SLICE = 1 << 24
+# Texts that are tokenized at once; their arrays take some thirty times as much memory.
+_SLICE = 1 << 22
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
