@@ -81,7 +81,9 @@ def dataset_path(spark: SparkSession, kind: str, data_dir: str) -> str:
     different input folders never mix."""
     import hashlib
 
-    return output_path(spark, kind, hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12])
+    # A URI names the same folder from everywhere; only a plain path depends on where we are.
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return output_path(spark, kind, hashlib.sha1(place.encode()).hexdigest()[:12])
 
 
 def materialize(df, name: str):
