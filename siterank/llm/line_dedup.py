@@ -1,10 +1,12 @@
 """Keep one occurrence of every line that recurs, exactly or nearly, anywhere in a collection.
 
 A line is compared by its words, so case, punctuation and spacing do not matter. Each distinct
-line gets a 256-bit SimHash, cut into blocks; lines that agree in a block are candidates (any two
-whose SimHashes differ in fewer bits than there are blocks do agree in one). Chains of shared
-blocks give loose clusters, within which the edit similarity of candidates is verified. Verified
-pairs join lines into groups, and of each group only the first occurrence stays in its document.
+line gets a SimHash, cut into blocks; any two lines whose SimHashes differ in fewer bits than there
+are blocks agree in one. For every block, the lines that agree in its first half are sorted by
+the bits from there on, so that neighbours agree in the longest run of bits, however many lines
+there are. Neighbours chain into loose clusters, within which the edit similarity of lines is
+verified. Verified pairs join lines into groups, and of each group only the first occurrence stays
+in its document.
 """
 
 from __future__ import annotations
@@ -25,14 +27,16 @@ from siterank.llm.scratch import Scratch
 from siterank.sources.tables import spread, table_path
 
 # The SimHash has BLOCKS blocks of 32 bits.
-BLOCKS = 8
-# Of the first 64 bits, unrelated lines differ in about 30 and lines with a tenth of their words
-# changed in about 8; a pair with more than this many is no candidate.
-FAR_BITS = 20
+BLOCKS = 12
+# Of 64 bits, unrelated lines differ in about 30 and lines with a tenth of their words changed in
+# about 8; neighbours with more than this many met by chance.
+FAR_BITS = 16
 # Words of up to this many bytes are common to most lines and say little about one.
 SHORT_WORD = 3
 # Characters that a block of a cell holds; each line counts for at least LINE_WEIGHT of them.
 BLOCK_WEIGHT, LINE_WEIGHT = 1 << 23, 256
+# The lowest bit of each byte; sums of up to 255 such values do not overflow from byte to byte.
+_BYTES = np.uint64(0x0101010101010101)
 
 
 def simhash(words: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -47,22 +51,24 @@ def simhash(words: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.nd
     has_long[line[long]] = True
     used = long | ~has_long[line]
     words, starts = words[used], np.searchsorted(line[used], np.arange(len(bounds)))
-    out = np.empty((len(bounds) - 1, BLOCKS), dtype=np.uint32)
     count = np.diff(starts)
+    # Eight bits of all words are counted at once, in the eight bytes of an integer, up to 255 words at a time.
+    parts = -(-count // 255)
+    first = np.cumsum(parts) - parts
+    cuts = np.repeat(starts[:-1] - 255 * first, parts) + 255 * np.arange(parts.sum())
+    ones = np.empty((len(count), 8, 8), dtype=np.uint32)
+    out = np.empty((len(count), BLOCKS), dtype=np.uint32)
     for k in range(BLOCKS // 2):
-        bits = np.unpackbits(mix(words + np.uint64(k + 1)).view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, starts[:-1], axis=0, dtype=np.uint32)
-        out[:, 2 * k : 2 * k + 2] = np.packbits(2 * ones > count[:, None], axis=1).view(np.uint32)
+        hashes = mix(words + np.uint64(k + 1))
+        for bit in range(8):
+            sums = np.add.reduceat((hashes >> np.uint64(bit)) & _BYTES, cuts)
+            ones[:, bit] = np.add.reduceat(sums.view(np.uint8).reshape(-1, 8), first, axis=0, dtype=np.uint32)
+        out[:, 2 * k : 2 * k + 2] = np.packbits((2 * ones > count[:, None, None]).reshape(len(count), 64), axis=1).view(np.uint32)
     return out
 
 
-def block_keys(hashes: np.ndarray) -> np.ndarray:
-    """One key for each block of a SimHash; lines that agree in a block share its key."""
-    return (hashes.astype(np.int64) << 3) | np.arange(BLOCKS)
-
-
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with words: its document, position, length, key (hash of its words), SimHash start and block keys."""
+    """Every line with words: its document, position, length, key (hash of its words) and SimHash."""
     for batch in slices(batches, "text"):
         lines = pc.split_pattern(batch.column("text"), "\n")
         starts, flat = lines.offsets.to_numpy() - lines.offsets[0].as_py(), pc.utf8_lower(lines.flatten())
@@ -75,13 +81,11 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), cuts[:-1]))
         doc = np.searchsorted(starts, full, side="right") - 1
         hashes = simhash(words, lengths, cuts)
-        keys = block_keys(hashes)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id").take(pa.array(doc)), "text_key": batch.column("text_key").take(pa.array(doc)),
             "pos": pa.array((full - starts[doc]).astype(np.int32)), "line_key": pa.array(key.astype(np.int64)),
             "n_chars": pc.utf8_length(flat).take(pa.array(full)).cast(pa.int32()),
-            "start": pa.array(np.ascontiguousarray(hashes[:, :2]).view(np.int64).ravel()),
-            "blocks": pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BLOCKS), pa.int32()), pa.array(keys.ravel())),
+            "simhash": pa.ListArray.from_arrays(pa.array(np.arange(0, hashes.size + 1, BLOCKS), pa.int32()), pa.array(hashes.view(np.int32).ravel())),
         })
 
 
@@ -131,7 +135,9 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
     lines = cell.column("line").take(pa.array(first))
     plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in pc.utf8_lower(lines).to_pylist()]
     words, lengths, bounds = word_hashes(pc.utf8_lower(lines))
-    blocks = block_keys(simhash(words, lengths, bounds))
+    # Lines of different clusters are no candidates.
+    cluster = mix(cell.column("component").to_numpy()[first])
+    blocks = cluster[:, None] ^ (simhash(words, lengths, bounds) >> np.uint32(16))
     root = list(range(len(keys)))
 
     def find(i: int) -> int:
@@ -165,18 +171,24 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     texts = _texts(docs).select("doc_id", "text_key", "text")
-    schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, start long, blocks array<long>"
+    schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, simhash array<int>"
     rows = scratch.save(spread(texts).mapInArrow(_line_rows, schema), "rows")
     lines = rows.groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "text_key", "pos")).alias("first"), F.count("*").alias("times"), F.max("n_chars").alias("n_chars"))
+        F.min(F.struct("doc_id", "text_key", "pos")).alias("first"), F.count("*").alias("times"), F.max("n_chars").alias("n_chars"),
+        F.first("simhash").alias("simhash"))
     lines = scratch.save(lines, "lines")
 
-    # Lines next to each other in a block form a chain, if the rest of their SimHashes is near
-    # enough that they did not meet by chance; chains join into loose clusters.
-    blocks = rows.select("line_key", "start", F.explode("blocks").alias("block")).distinct()
-    before = F.lag(F.struct("line_key", "start")).over(Window.partitionBy("block").orderBy("start", "line_key"))
-    chains = blocks.select(F.col("line_key").alias("a"), "start", before.alias("before")).where(
-        F.bit_count(F.col("start").bitwiseXOR(F.col("before.start"))) <= FAR_BITS).select("a", F.col("before.line_key").alias("b"))
+    # For each block, its number and the 60 bits from its start make up the place in the order;
+    # the 64 bits from the opposite block on tell neighbours by chance from similar lines.
+    part = lambda ahead: F.expr(f"cast(simhash[(block + {ahead}) % {BLOCKS}] as long) & 4294967295L")
+    two = lambda ahead: F.shiftleft(part(ahead), 32).bitwiseOR(part(ahead + 1))
+    numbered = lines.select("line_key", "simhash", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block"))
+    places = numbered.select(
+        F.col("line_key").alias("a"), two(BLOCKS // 2).alias("far"),
+        F.shiftleft(F.col("block").cast("long"), 60).bitwiseOR(F.shiftrightunsigned(two(0), 4)).alias("place"))
+    before = F.lag(F.struct("a", "far")).over(Window.partitionBy(F.shiftright("place", 44)).orderBy("place", "a"))
+    chains = places.select("a", "far", before.alias("before")).where(
+        F.bit_count(F.col("far").bitwiseXOR(F.col("before.far"))) <= FAR_BITS).select("a", F.col("before.a").alias("b"))
     clusters = scratch.save(connected_components(chains, scratch, "clusters"), "clusters")
 
     members = clusters.join(lines, clusters.node == lines.line_key).select("component", "line_key", "n_chars", "first.*")
@@ -188,10 +200,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, threshold)
 
-    links = held.select("cell", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
+    links = held.select("cell", "component", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
     groups = scratch.save(connected_components(links, scratch, "groups"), "groups")
 
-    grouped = lines.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
+    grouped = lines.drop("simhash").join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
     grouped = grouped.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "line_key"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     repeated = grouped.join(stays, "component").select("line_key", "stays")
