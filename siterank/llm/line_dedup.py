@@ -89,18 +89,24 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Fewest single-character insertions, deletions and replacements that turn ``a`` into ``b``.
-
-    Bit-parallel: one column of the distance table is a pair of integers of len(a) bits.
-    """
+def trim(a: str, b: str) -> tuple[str, str]:
+    """Both texts without what they have in common at the start and then at the end."""
     start, most = 0, min(len(a), len(b))
+    while start < most and a[start : start + 16] == b[start : start + 16]:
+        start += 16
     while start < most and a[start] == b[start]:
         start += 1
-    end = 0
+    start, end = min(start, most), 0
     while end < most - start and a[-1 - end] == b[-1 - end]:
         end += 1
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    return a[start : len(a) - end], b[start : len(b) - end]
+
+
+def edit_distance(a: str, b: str) -> int:
+    """Fewest single-character insertions, deletions and replacements that turn ``a`` into ``b``.
+
+    Bit-parallel: one column of the distance table is a pair of integers of len(a) bits.
+    """
     if not a or not b:
         return len(a) + len(b)
     where: dict[str, int] = {}
@@ -122,7 +128,11 @@ def similar(a: str, b: str, threshold: float) -> bool:
     """Whether 1 - edit distance / length of the longer text is at least ``threshold``."""
     longest = max(len(a), len(b))
     allowed = (1 - threshold) * longest + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    a, b = trim(a, b)
+    # Replacing the whole rest takes as many edits as the longer one has characters.
+    return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
 
 
 def _links(cell: pa.Table, threshold: float) -> pa.Table:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from siterank.llm.language_id import UNKNOWN, fit_languages, identify_languages
-from siterank.llm.line_dedup import drop_repeated_lines, edit_distance
+from siterank.llm.line_dedup import drop_repeated_lines, edit_distance, similar
 from siterank.llm.ngram_join import fewest_matches, ngram_jaccard_join
 from siterank.llm.ngram_lm import fit_bigrams, score_texts
 from siterank.llm.pieces import MODEL_FILE, Codec, PieceModel, StreamingEncoder, encode_texts
@@ -69,6 +69,15 @@ def test_edit_distance_equals_the_table_method():
         assert edit_distance(a, b) == row[-1]
 
 
+def test_similarity_of_texts_with_common_ends_follows_the_edit_distance():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a = "".join(rng.choice(list("ab "), rng.integers(0, 60)))
+        at, drop = rng.integers(0, len(a) + 1), rng.integers(0, 12)
+        b = a[:at] + "".join(rng.choice(list("abc"), rng.integers(0, 12))) + a[at + drop :]
+        assert similar(a, b, 0.8) == (edit_distance(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9)
+
+
 def test_first_occurrence_of_each_line_stays(spark):
     long = " ".join(prose(5, 120))
     rows = [(1, f"Alpha beta gamma.\n{long}\n\nown one", None, None), (2, f"own two\nALPHA  beta, gamma\n{long[:-1]}", None, None),
