@@ -175,11 +175,13 @@ def apply_booleans(df: DataFrame, flags: list[tuple[str, bool]]) -> DataFrame:
     ])
 
 
-def clean_table(df: DataFrame) -> DataFrame:
+def clean_table(df: DataFrame, unfilled: tuple[str, ...] = ()) -> DataFrame:
     """The whole cleaner, in order: distinct rows, completeness filter, text and median
-    fills, standard names, numeric then boolean inference."""
+    fills, standard names, numeric then boolean inference. Gaps in the numeric columns
+    ``unfilled`` stay."""
     step = clean_completeness(clean_distinct(df))
-    step = clean_fill_median(clean_fill_text(step))
+    step = clean_fill_text(step)
+    step = clean_fill_median(step, numeric_medians(step.drop(*unfilled)))
     step = clean_column_names(step)
     step = apply_types(step, infer_numeric_types(step))
     return apply_booleans(step, infer_boolean_columns(step))

@@ -106,8 +106,7 @@ def _farthest_cells(cells: DataFrame, centres: np.ndarray, m: int) -> np.ndarray
     return np.array([(r[0], r[1]) for r in far], dtype=float).reshape(-1, 2)
 
 
-def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 300,
-                    max_refine: int = 300) -> tuple[DataFrame, np.ndarray]:
+def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 300) -> tuple[DataFrame, np.ndarray]:
     """Centres of a weighted k-means over (lat_rounded, long_rounded) with weight frequency.
 
     Returns the centre table (cluster, centre_lat, centre_long, weight, cells) and the
@@ -128,7 +127,10 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
             # cells farthest from the centres found.
             centres = _sorted_centres(np.vstack([centres, _farthest_cells(cells, centres, k - len(centres))]))
 
-    for passes in range(1, max_refine + 1):
+    # Every pass that moves a centre lowers the total squared distance, so the passes end.
+    passes = 0
+    while True:
+        passes += 1
         assigned = nearest_centre(cells, centres, "lat_rounded", "long_rounded")
         stats = {r["cluster"]: (r["centre_lat"], r["centre_long"]) for r in _centre_stats(assigned).collect()}
         empty = [i for i in range(len(centres)) if i not in stats]
@@ -144,8 +146,6 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
             break
         centres = moved
         log.info("k-means refinement pass %d moved the centres", passes)
-    else:
-        log.warning("k-means refinement stopped after %d passes without reaching a fixed point", max_refine)
 
     final = nearest_centre(cells, centres, "lat_rounded", "long_rounded")
     table = _centre_stats(final).select(

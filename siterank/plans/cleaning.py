@@ -80,15 +80,17 @@ def permit_zoning_cleaning(spark: SparkSession, data_dir: str, tolerance: float
 
     The zoning side is the zoned parcels at their centroid rounded to four decimals, under
     the names latitude and longitude. Columns both sides carry get _x (permit) and _y
-    (zoning) suffixes; the matched zone latitude is zone_latitude.
+    (zoning) suffixes; the matched zone latitude is zone_latitude. A missing position is not
+    filled, so a permit without one has no zone.
     """
     points = zoned_centroids(spark, data_dir).select(
         "objectid", "ZONE_CMPLT", "ZONE_SMRY",
         round4(F.col("centroid_latitude")).alias("latitude"),
         round4(F.col("centroid_longitude")).alias("longitude"),
     )
-    zoning = CL.clean_table(points).withColumnRenamed("latitude", "zone_latitude")
-    permits = materialize(CL.clean_table(_permits(spark, data_dir)), "clean_permits")
+    position = ("latitude", "longitude")
+    zoning = CL.clean_table(points, position).withColumnRenamed("latitude", "zone_latitude")
+    permits = materialize(CL.clean_table(_permits(spark, data_dir), position), "clean_permits")
     permits, zoning = CL.with_suffixes(permits, zoning, keep={"longitude", "zone_latitude"})
     return asof_backward(permits, zoning, tolerance, lat="latitude", lon="longitude",
                          right_lat="zone_latitude", right_lon="longitude", right_order="objectid")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siterank.functions.variants import is_object, titles
+from siterank.functions.variants import is_object, parse_whole_json, titles
 
 _BUSINESS_FIELDS = [
     ("id", "$.id", "string"),
@@ -24,7 +24,7 @@ _BUSINESS_FIELDS = [
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    doc = F.when(F.col("status") == 200, F.try_parse_json("body"))
+    doc = F.when(F.col("status") == 200, parse_whole_json(F.col("body")))
     return responses.withColumn("_doc", doc).withColumn(
         "_businesses", F.try_variant_get("_doc", "$.businesses", "array<variant>")
     )

@@ -12,15 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from siterank.functions.variants import is_object, present_but_not_object
 from siterank.schemas import PAGE_ITEM_FIELDS
 
-# Script elements of type application/json; group 1 is the script text.
-SCRIPT_PATTERN = r"(?is)<script\b[^>]*?\btype\s*=\s*[\"']application/json[\"'][^>]*>(.*?)</script\s*>"
+# Script elements of type application/json; group 1 is the end of the start tag and the script text.
+# Other scripts and comments match too, without the group, so that nothing inside them counts.
+SCRIPT_PATTERN = (
+    r"(?is)<script(?=\s)[^>]*?\stype\s*=\s*(?:\"application/json\"|'application/json'|application/json(?=[\s>]))[^>]*(>.*?)</script\s*>"
+    r"|<script\b[^>]*>.*?</script\s*>|<!--.*?-->")
 
 _LISTING_SCRIPT = StructType([
+    StructField("end of text", BooleanType()),
     StructField("windowVariables", StructType([
         StructField("__INITIAL_STATE__", StructType([
             StructField("multiSearch", StructType([
@@ -41,13 +45,20 @@ ITEM_OBJECT_PATHS = [
 
 def scripts(html: Column) -> Column:
     """The texts of the page's application/json scripts, in document order."""
-    return F.regexp_extract_all(html, F.lit(SCRIPT_PATTERN), 1)
+    found = F.filter(F.regexp_extract_all(html, F.lit(SCRIPT_PATTERN), 1), lambda x: x != "")
+    return F.transform(found, lambda x: F.substr(x, F.lit(2)))
 
 
 def restaurants(script_text: Column) -> Column:
     """The raw item texts of a listing script, or null when the script is not one."""
-    arr = F.from_json(script_text, _LISTING_SCRIPT)["windowVariables"]["__INITIAL_STATE__"]["multiSearch"]["restaurants"]
-    return F.when(F.size(arr) > 0, arr)
+    # Read as the first of two elements of an array, which text after the script's JSON value would spoil.
+    wrapped = F.concat(F.lit("["), script_text, F.lit(',{"end of text":true}]'))
+
+    def listing(elements: Column) -> Column:
+        items = F.get(elements, F.lit(0))["windowVariables"]["__INITIAL_STATE__"]["multiSearch"]["restaurants"]
+        return F.when((F.size(elements) == 2) & F.get(elements, F.lit(1))["end of text"] & (F.size(items) > 0), items)
+
+    return F.transform(F.array(F.from_json(wrapped, ArrayType(_LISTING_SCRIPT))), listing)[0]
 
 
 def _valid(v: Column) -> Column:
@@ -69,7 +80,7 @@ def _not_object_sql(v: str, path: str) -> str:
             f"OR NOT coalesce(startswith(schema_of_variant({child}), 'OBJECT'), false)))")
 
 
-def _items_sql(script_col: str) -> str:
+def _items_sql(items_col: str) -> str:
     """SQL of the item structs of one script: struct(position, _ok, 25 fields) per item.
 
     Each item is parsed once into a VARIANT bound as the lambda variable ``v``, so the
@@ -89,10 +100,7 @@ def _items_sql(script_col: str) -> str:
         else:
             fields.append(f"'{name}', try_variant_get(v, '$.{path}', '{dtype.simpleString()}')")
     struct = "named_struct(" + ", ".join(fields) + ")"
-    listing = ("from_json(" + script_col + ", '" + _LISTING_SCRIPT.simpleString() + "')"
-               ".windowVariables.__INITIAL_STATE__.multiSearch.restaurants")
-    return (f"transform(CASE WHEN size({listing}) > 0 THEN {listing} END, "
-            f"(item, i) -> transform(array(try_parse_json(item)), v -> {struct})[0])")
+    return (f"transform({items_col}, (item, i) -> transform(array(try_parse_json(item)), v -> {struct})[0])")
 
 
 def restaurant_items(pages: DataFrame, observation=None) -> DataFrame:
@@ -105,16 +113,18 @@ def restaurant_items(pages: DataFrame, observation=None) -> DataFrame:
         "page_id", "cluster_id", "probe_seq",
         F.posexplode(scripts(F.col("html"))).alias("script_ordinal", "_script"),
     )
+    per_script = per_script.withColumn("_texts", restaurants(F.col("_script"))).select(
+        "page_id", "cluster_id", "probe_seq", "script_ordinal", F.expr(_items_sql("_texts")).alias("_items"))
     if observation is not None:
-        per_script = per_script.withColumn("_items", restaurants(F.col("_script"))).observe(
+        per_script = per_script.observe(
             observation, F.count(F.lit(1)).alias("scripts"),
             F.count("_items").alias("used_scripts"),
             F.coalesce(F.sum(F.size("_items")), F.lit(0)).alias("items"),
-            F.coalesce(F.sum(F.when(F.col("_items").isNotNull(), F.size(F.filter("_items", item_is_valid)))), F.lit(0)).alias("kept_items"),
-        ).drop("_items")
+            F.coalesce(F.sum(F.size(F.filter("_items", lambda i: i["_ok"]))), F.lit(0)).alias("kept_items"),
+        )
     per_item = per_script.select(
         "page_id", "cluster_id", "probe_seq", F.col("script_ordinal").cast("int").alias("script_ordinal"),
-        F.explode(F.expr(_items_sql("_script"))).alias("_i"),
+        F.explode("_items").alias("_i"),
     )
     names = ["position"] + [name for name, _, _ in PAGE_ITEM_FIELDS]
     return per_item.where(F.col("_i._ok")).select(

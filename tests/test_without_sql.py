@@ -134,3 +134,17 @@ def test_labels_plan_manifest_and_validation(spark, sf01):
     assert manifest["opentable"]["n_clusters"] == sites and not manifest["opentable"]["skipped"]
     report = {r["table_name"]: r for r in zoning.table_validation(spark, sf01).collect()}
     assert all(r["valid"] and r["missing_columns"] == [] for r in report.values())
+
+
+def test_permit_activity_near_sites_on_stored_tables(spark, sf01):
+    permits = {(r["permit_id"], r["permit_type"], r["applied_at"], r["latitude"], r["longitude"])
+               for r in read_table(spark, sf01, "permits").collect() if r["applied_at"]}
+    newest = max(p[2] for p in permits)
+    recent = [p for p in permits if (newest - p[2]).total_seconds() < 180 * 86400 and None not in p[3:]]
+    sites = catalog_sites(spark, sf01).collect()
+    d = _haversine_matrix(np.array([p[3] for p in recent]), np.array([p[4] for p in recent]),
+                          np.array([s["lat"] for s in sites]), np.array([s["long"] for s in sites]))
+    met = {(sites[j]["cluster_id"], recent[i][1], recent[i][0]) for i, j in zip(*np.nonzero(d <= 1000.0), strict=True)}
+    want = Counter((site, kind) for site, kind, _ in met)
+    got = {(r["cluster_id"], r["permit_type"]): r["permits"] for r in spatial.permit_activity_near_sites(spark, sf01).collect()}
+    assert got == want and len(got) > 100
