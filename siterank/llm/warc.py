@@ -100,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     offset += len(data)
                 yield _batch(INDEX, rows)
 
-    return spread(keyed.join(newest, "_sha1")).select("page_id", "url", "html", "_newest").mapInArrow(write, INDEX)
+    return spread(keyed).join(newest, "_sha1").select("page_id", "url", "html", "_newest").mapInArrow(write, INDEX)
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
