@@ -1,12 +1,11 @@
 """Keep one occurrence of every line that recurs, exactly or nearly, anywhere in a collection.
 
 A line is compared by its words, so case, punctuation and spacing do not matter. Each distinct
-line gets a SimHash, cut into blocks; any two lines whose SimHashes differ in fewer bits than there
-are blocks agree in one. For every block, the lines that agree in its first half are sorted by
-the bits from there on, so that neighbours agree in the longest run of bits, however many lines
-there are. Neighbours chain into loose clusters, within which the edit similarity of lines is
-verified. Verified pairs join lines into groups, and of each group only the first occurrence stays
-in its document.
+line gets MinHash keys of its runs of characters, of shorter runs where the line is short, so that
+a changed word or a typo leaves most runs as they are. All lines that share a key belong to one
+loose cluster, and within it the edit similarity of every two lines with a common key is verified.
+Verified pairs join lines into groups, and of each group only the first occurrence stays in its
+document.
 """
 
 from __future__ import annotations
@@ -22,57 +21,73 @@ from pyspark.sql import functions as F
 
 from siterank.llm.cells import cells
 from siterank.llm.components import connected_components
-from siterank.llm.hashing import mix, slices, word_hashes
+from siterank.llm.hashing import LETTERS_AND_DIGITS, mix, slices, text_bytes, word_hashes
 from siterank.llm.scratch import Scratch
 from siterank.sources.tables import spread, table_path
 
-# The SimHash has BLOCKS blocks of 32 bits.
-BLOCKS = 12
-# Of 64 bits, unrelated lines differ in about 30 and lines with a tenth of their words changed in
-# about 8; neighbours with more than this many met by chance.
-FAR_BITS = 16
-# Words of up to this many bytes are common to most lines and say little about one.
-SHORT_WORD = 3
+# Lines of up to SHORT bytes get SHORT_KEYS keys, each of SHORT_ROWS MinHash values of runs of SHORT_RUN
+# bytes. Lines from LONG bytes on get keys of longer runs, which unrelated long lines rarely share.
+# Lines in between get both, so that similar lines always have keys of one kind.
+SHORT, SHORT_RUN, SHORT_KEYS, SHORT_ROWS = 96, 5, 32, 4
+LONG, LONG_RUN, LONG_KEYS, LONG_ROWS = 64, 8, 12, 3
 # Characters that a block of a cell holds; each line counts for at least LINE_WEIGHT of them.
-BLOCK_WEIGHT, LINE_WEIGHT = 1 << 23, 256
-# The lowest bit of each byte; sums of up to 255 such values do not overflow from byte to byte.
-_BYTES = np.uint64(0x0101010101010101)
-
-
-def simhash(words: np.ndarray, lengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of BLOCKS 32-bit blocks for each line that has words; ``bounds`` are those lines' words.
-
-    Each bit is the majority of that bit over the words' hashes. Short words count only in a line
-    that has no others.
-    """
-    line = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    long = lengths > SHORT_WORD
-    has_long = np.zeros(len(bounds) - 1, dtype=bool)
-    has_long[line[long]] = True
-    used = long | ~has_long[line]
-    words, starts = words[used], np.searchsorted(line[used], np.arange(len(bounds)))
-    count = np.diff(starts)
-    # Eight bits of all words are counted at once, in the eight bytes of an integer, up to 255 words at a time.
-    parts = -(-count // 255)
-    first = np.cumsum(parts) - parts
-    cuts = np.repeat(starts[:-1] - 255 * first, parts) + 255 * np.arange(parts.sum())
-    ones = np.empty((len(count), 8, 8), dtype=np.uint32)
-    out = np.empty((len(count), BLOCKS), dtype=np.uint32)
-    for k in range(BLOCKS // 2):
-        hashes = mix(words + np.uint64(k + 1))
-        for bit in range(8):
-            sums = np.add.reduceat((hashes >> np.uint64(bit)) & _BYTES, cuts)
-            ones[:, bit] = np.add.reduceat(sums.view(np.uint8).reshape(-1, 8), first, axis=0, dtype=np.uint32)
-        out[:, 2 * k : 2 * k + 2] = np.packbits((2 * ones > count[:, None, None]).reshape(len(count), 64), axis=1).view(np.uint32)
+BLOCK_WEIGHT, LINE_WEIGHT = 1 << 21, 128
+# Bits that tell which runs of three characters a line has.
+_MARKS = 1024
+# Runs that are hashed at once, so that temporary arrays stay in the cache.
+_PIECE = 1 << 15
+
+_random = np.random.default_rng(11)
+_FACTORS = _random.integers(0, 1 << 32, (SHORT_KEYS + LONG_KEYS) * SHORT_ROWS, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, (SHORT_KEYS + LONG_KEYS) * SHORT_ROWS, dtype=np.uint32)
+
+
+def _run_hashes(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` values from each place on; a line's last runs end with the line."""
+    left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(values))
+    padded = np.append(values, np.zeros(size, dtype=np.uint64))
+    out = np.zeros(len(values), dtype=np.uint64)
+    for k in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + np.where(left > k, padded[k : k + len(values)] + np.uint64(1), np.uint64(0))
+    return mix(out)
+
+
+def line_keys(lines: pa.Array) -> np.ndarray:
+    """One row of SHORT_KEYS + LONG_KEYS keys for each line, which has words; 0 where it has no such key."""
+    body, offsets = text_bytes(lines)
+    inside = LETTERS_AND_DIGITS[body]
+    # What separates two words counts as one space.
+    kept = inside.copy()
+    kept[1:] |= inside[:-1]
+    starts = offsets[:-1]
+    kept[starts] = inside[starts]
+    size = np.add.reduceat(kept, starts, dtype=np.int64)
+    values, line = np.where(inside, body, 32)[kept].astype(np.uint64), np.repeat(np.arange(len(size)), size)
+    out = np.zeros((len(size), SHORT_KEYS + LONG_KEYS), dtype=np.uint64)
+    kinds = ((size <= SHORT, SHORT_RUN, range(SHORT_KEYS), SHORT_ROWS),
+             (size >= LONG, LONG_RUN, range(SHORT_KEYS, SHORT_KEYS + LONG_KEYS), LONG_ROWS))
+    for some, run, columns, n in kinds:
+        rows, own, bounds = np.flatnonzero(some), values[some[line]], np.append(0, np.cumsum(size[some]))
+        at = 0
+        while at < len(rows):
+            stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _PIECE, side="right")) - 1)
+            cuts = bounds[at : stop + 1] - bounds[at]
+            runs = _run_hashes(own[bounds[at] : bounds[stop]], cuts, run).astype(np.uint32)
+            for k in columns:
+                key = np.full(stop - at, k + 1, dtype=np.uint64)
+                for r in range(k * SHORT_ROWS, k * SHORT_ROWS + n):
+                    key = mix(key * np.uint64(31) + np.minimum.reduceat(runs * _FACTORS[r] + _SHIFTS[r], cuts[:-1]))
+                out[rows[at:stop], k] = key | np.uint64(1)
+            at = stop
     return out
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with words: its document, position, length, key (hash of its words) and SimHash."""
+    """Every line with words: its document, position, length, key (hash of its words) and MinHash keys."""
     for batch in slices(batches, "text"):
         lines = pc.split_pattern(batch.column("text"), "\n")
         starts, flat = lines.offsets.to_numpy() - lines.offsets[0].as_py(), pc.utf8_lower(lines.flatten())
-        words, lengths, bounds = word_hashes(flat)
+        words, _, bounds = word_hashes(flat)
         full = np.flatnonzero(np.diff(bounds))
         if not len(full):
             continue
@@ -80,12 +95,12 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(words)) - np.repeat(cuts[:-1], np.diff(cuts))
         key = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), cuts[:-1]))
         doc = np.searchsorted(starts, full, side="right") - 1
-        hashes = simhash(words, lengths, cuts)
+        near = line_keys(flat.take(pa.array(full)))
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id").take(pa.array(doc)), "text_key": batch.column("text_key").take(pa.array(doc)),
             "pos": pa.array((full - starts[doc]).astype(np.int32)), "line_key": pa.array(key.astype(np.int64)),
             "n_chars": pc.utf8_length(flat).take(pa.array(full)).cast(pa.int32()),
-            "simhash": pa.ListArray.from_arrays(pa.array(np.arange(0, hashes.size + 1, BLOCKS), pa.int32()), pa.array(hashes.view(np.int32).ravel())),
+            "near": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum((near > 0).sum(axis=1))), pa.int32()), pa.array(near[near > 0].view(np.int64))),
         })
 
 
@@ -135,19 +150,34 @@ def similar(a: str, b: str, threshold: float) -> bool:
     return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
 
 
+def marks(texts: list[str]) -> list[int]:
+    """For each text, bits that tell which runs of three characters it has.
+
+    One edit changes three runs at most, so texts that differ in more than three bits for each
+    allowed edit need no comparison.
+    """
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    bounds = np.append(0, np.cumsum([len(x) for x in texts]))
+    bit = (_run_hashes(codes, bounds, 3) % np.uint64(_MARKS)).astype(np.int64)
+    out = []
+    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+        has = np.zeros(_MARKS, dtype=bool)
+        has[bit[start:end]] = True
+        out.append(int.from_bytes(np.packbits(has).tobytes(), "big"))
+    return out
+
+
 def _links(cell: pa.Table, threshold: float) -> pa.Table:
     """Links that join the similar lines of a cell: each line with another of its group.
 
-    Lines already joined are not compared again, so thousands of near-copies take about one
-    comparison each.
+    Every two lines that share a key are candidates. Lines already joined are not compared again,
+    so thousands of near-copies take about one comparison each.
     """
     keys, first = np.unique(cell.column("line_key").to_numpy(), return_index=True)
-    lines = cell.column("line").take(pa.array(first))
-    plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in pc.utf8_lower(lines).to_pylist()]
-    words, lengths, bounds = word_hashes(pc.utf8_lower(lines))
-    # Lines of different clusters are no candidates.
-    cluster = mix(cell.column("component").to_numpy()[first])
-    blocks = cluster[:, None] ^ (simhash(words, lengths, bounds) >> np.uint32(16))
+    lines = pc.utf8_lower(cell.column("line").take(pa.array(first)))
+    plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in lines.to_pylist()]
+    has, near_keys = marks(plain), line_keys(lines)
+    block, across = cell.column("block").to_numpy()[first], cell.column("across")[0].as_py()
     root = list(range(len(keys)))
 
     def find(i: int) -> int:
@@ -156,18 +186,30 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
             i = root[i]
         return i
 
-    for column in blocks.T:
-        order = np.argsort(column, kind="stable")
-        for bucket in np.split(order, np.flatnonzero(np.diff(column[order])) + 1):
+    def near(i: int, j: int, k: int) -> bool:
+        edits = (1 - threshold) * max(len(plain[i]), len(plain[j])) + 1e-9
+        if across and block[i] == block[j] or (has[i] & ~has[j]).bit_count() > 3 * edits:
+            return False
+        # Lines that share an earlier key have been compared.
+        earlier = near_keys[i, :k]
+        return not ((earlier == near_keys[j, :k]) & (earlier > 0)).any() and similar(plain[i], plain[j], threshold)
+
+    for k, column in enumerate(near_keys.T):
+        order = np.argsort(column, kind="stable")[np.count_nonzero(column == 0) :]
+        cuts = np.flatnonzero(np.diff(column[order])) + 1
+        starts, ends = np.append(0, cuts), np.append(cuts, len(order))
+        for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
             groups: dict[int, list[int]] = {}
-            for i in bucket.tolist() if len(bucket) > 1 else ():
-                for other in list(groups):
-                    if find(other) != find(i) and any(similar(plain[i], plain[j], threshold) for j in groups[other]):
-                        root[find(i)] = find(other)
-                merged: dict[int, list[int]] = {find(i): [i]}
-                for other, members in groups.items():
-                    merged.setdefault(find(other), []).extend(members)
-                groups = merged
+            for i in order[start:end].tolist():
+                own = find(i)
+                met = [r for r, members in groups.items() if r == own or any(near(i, j, k) for j in members)]
+                parts = sorted((groups.pop(r) for r in met), key=len, reverse=True) or [[]]
+                for part in parts[1:]:
+                    parts[0].extend(part)
+                parts[0].append(i)
+                for r in met:
+                    root[r] = own
+                groups[own] = parts[0]
     joined = [i for i in range(len(keys)) if find(i) != i]
     return pa.table({"a": keys[joined], "b": keys[[find(i) for i in joined]]})
 
@@ -181,24 +223,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     texts = _texts(docs).select("doc_id", "text_key", "text")
-    schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, simhash array<int>"
+    schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, near array<long>"
     rows = scratch.save(spread(texts).mapInArrow(_line_rows, schema), "rows")
     lines = rows.groupBy("line_key").agg(
         F.min(F.struct("doc_id", "text_key", "pos")).alias("first"), F.count("*").alias("times"), F.max("n_chars").alias("n_chars"),
-        F.first("simhash").alias("simhash"))
+        F.first("near").alias("near"))
     lines = scratch.save(lines, "lines")
 
-    # For each block, its number and the 60 bits from its start make up the place in the order;
-    # the 64 bits from the opposite block on tell neighbours by chance from similar lines.
-    part = lambda ahead: F.expr(f"cast(simhash[(block + {ahead}) % {BLOCKS}] as long) & 4294967295L")
-    two = lambda ahead: F.shiftleft(part(ahead), 32).bitwiseOR(part(ahead + 1))
-    numbered = lines.select("line_key", "simhash", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block"))
-    places = numbered.select(
-        F.col("line_key").alias("a"), two(BLOCKS // 2).alias("far"),
-        F.shiftleft(F.col("block").cast("long"), 60).bitwiseOR(F.shiftrightunsigned(two(0), 4)).alias("place"))
-    before = F.lag(F.struct("a", "far")).over(Window.partitionBy(F.shiftright("place", 44)).orderBy("place", "a"))
-    chains = places.select("a", "far", before.alias("before")).where(
-        F.bit_count(F.col("far").bitwiseXOR(F.col("before.far"))) <= FAR_BITS).select("a", F.col("before.a").alias("b"))
+    # Lines that share a key form a chain, so all of them end up in one cluster.
+    places = lines.select(F.col("line_key").alias("a"), F.explode("near").alias("key"))
+    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
+    chains = places.select("a", before.alias("b")).where("b is not null")
     clusters = scratch.save(connected_components(chains, scratch, "clusters"), "clusters")
 
     members = clusters.join(lines, clusters.node == lines.line_key).select("component", "line_key", "n_chars", "first.*")
@@ -210,10 +245,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, threshold)
 
-    links = held.select("cell", "component", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
+    links = held.select("cell", "block", "across", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
     groups = scratch.save(connected_components(links, scratch, "groups"), "groups")
 
-    grouped = lines.drop("simhash").join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
+    grouped = lines.drop("near").join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
     grouped = grouped.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "line_key"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     repeated = grouped.join(stays, "component").select("line_key", "stays")

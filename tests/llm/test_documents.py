@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from siterank.llm.language_id import UNKNOWN, fit_languages, identify_languages
-from siterank.llm.line_dedup import drop_repeated_lines, edit_distance, similar
+from siterank.llm.line_dedup import drop_repeated_lines, edit_distance, line_keys, similar
 from siterank.llm.ngram_join import fewest_matches, ngram_jaccard_join
 from siterank.llm.ngram_lm import fit_bigrams, score_texts
 from siterank.llm.pieces import MODEL_FILE, Codec, PieceModel, StreamingEncoder, encode_texts
@@ -89,6 +89,24 @@ def test_first_occurrence_of_each_line_stays(spark):
     assert got[6].text == "" and got[6].component == "x"
 
 
+@pytest.mark.parametrize("n_words", [3, 4, 6, 12, 40])
+def test_similar_lines_of_any_length_share_a_key(n_words):
+    # Made-up lines, each with one letter replaced.
+    rng = random.Random(n_words)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 8)))
+    lines = [" ".join(word() for _ in range(n_words)) for _ in range(500)]
+    places = [rng.randrange(len(x)) for x in lines]
+    changed = [x[:i] + "0" + x[i + 1 :] for x, i in zip(lines, places, strict=True)]
+    a, b = line_keys(pa.array(lines)), line_keys(pa.array(changed))
+    assert ((a == b) & (a > 0)).any(axis=1).mean() > 0.97
+
+
+def test_short_lines_that_differ_in_the_year_are_one(spark):
+    # Made-up footers.
+    docs = spark.createDataFrame([(i, f"Copyright {1990 + i} Acme Ltd") for i in range(30)], "doc_id long, text string")
+    assert sum(r.n_removed for r in drop_repeated_lines(docs).collect()) == 29
+
+
 def test_lengths_add_up_to_the_best_sum():
     rng = np.random.default_rng(6)
     for _ in range(100):
