@@ -31,7 +31,7 @@ from siterank.sources.tables import spread, table_path
 SHORT, SHORT_RUN, SHORT_KEYS, SHORT_ROWS = 96, 5, 32, 4
 LONG, LONG_RUN, LONG_KEYS, LONG_ROWS = 64, 8, 12, 3
 # Characters that a block of a cell holds; each line counts for at least LINE_WEIGHT of them.
-BLOCK_WEIGHT, LINE_WEIGHT = 1 << 21, 128
+BLOCK_WEIGHT, LINE_WEIGHT = 1 << 19, 128
 # Bits that tell which runs of three characters a line has.
 _MARKS = 1024
 # Runs that are hashed at once, so that temporary arrays stay in the cache.
@@ -186,13 +186,20 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
             i = root[i]
         return i
 
-    def near(i: int, j: int, k: int) -> bool:
-        edits = (1 - threshold) * max(len(plain[i]), len(plain[j])) + 1e-9
-        if across and block[i] == block[j] or (has[i] & ~has[j]).bit_count() > 3 * edits:
-            return False
+    def joins(i: int, members: list[int], k: int) -> bool:
+        """Whether line i is similar to any of the members; those with most keys in common come first."""
+        others = np.array(members)
+        if across:
+            others = others[block[others] != block[i]]
+        common = (near_keys[others] == near_keys[i]) & (near_keys[i] > 0)
         # Lines that share an earlier key have been compared.
-        earlier = near_keys[i, :k]
-        return not ((earlier == near_keys[j, :k]) & (earlier > 0)).any() and similar(plain[i], plain[j], threshold)
+        fresh = ~common[:, :k].any(axis=1)
+        others, common = others[fresh], common[fresh].sum(axis=1)
+        for j in others[np.argsort(-common, kind="stable")].tolist():
+            edits = (1 - threshold) * max(len(plain[i]), len(plain[j])) + 1e-9
+            if (has[i] & ~has[j]).bit_count() <= 3 * edits and similar(plain[i], plain[j], threshold):
+                return True
+        return False
 
     for k, column in enumerate(near_keys.T):
         order = np.argsort(column, kind="stable")[np.count_nonzero(column == 0) :]
@@ -202,7 +209,7 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
             groups: dict[int, list[int]] = {}
             for i in order[start:end].tolist():
                 own = find(i)
-                met = [r for r, members in groups.items() if r == own or any(near(i, j, k) for j in members)]
+                met = [r for r, members in groups.items() if r == own or joins(i, members, k)]
                 parts = sorted((groups.pop(r) for r in met), key=len, reverse=True) or [[]]
                 for part in parts[1:]:
                     parts[0].extend(part)

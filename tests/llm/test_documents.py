@@ -107,6 +107,15 @@ def test_short_lines_that_differ_in_the_year_are_one(spark):
     assert sum(r.n_removed for r in drop_repeated_lines(docs).collect()) == 29
 
 
+def test_other_lines_with_the_same_start_hide_no_similar_line(spark):
+    lines = []
+    for i in range(100):
+        start, end = prose(2 * i + 100, 15), prose(2 * i + 101, 15)
+        lines += [start + end, start + end[:-1] + ["changed"], *(start + prose(1000 + 20 * i + k, 15) for k in range(20))]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("n_removed > 0").collect()} == set(range(1, len(lines), 22))
+
+
 def test_lengths_add_up_to_the_best_sum():
     rng = np.random.default_rng(6)
     for _ in range(100):
