@@ -98,6 +98,12 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, inside: np.ndarray = LETTERS_
     return _span_hashes(body, starts, ends), ends - starts, np.searchsorted(starts, offsets)
 
 
+def word_spans(body: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of the texts in ``body`` starts and ends, and its 64-bit hash; see ``text_bytes``."""
+    starts, ends = _runs(body, offsets, inside)
+    return starts, ends, _span_hashes(body, starts, ends)
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within each text, and where each text's runs start.
 
