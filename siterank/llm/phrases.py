@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import itertools
 import pickle
+import zlib
 from collections.abc import Iterable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -117,7 +117,7 @@ def united(automata: list[CountAutomaton], least: int) -> Iterator[tuple[tuple[s
 
 def range_of(symbols: tuple[str, ...], ranges: int) -> int:
     """The range of a sequence, which depends on its language and first two words."""
-    return crc32("\0".join(symbols[:3]).encode()) % ranges
+    return zlib.crc32("\0".join(symbols[:3]).encode()) % ranges
 
 
 class _Words:
@@ -131,31 +131,40 @@ class _Words:
         langs = batch.column("lang").dictionary_encode()
         self.langs = langs.dictionary.to_pylist()
         self.lang = langs.indices.to_numpy()[row].astype(np.int64)
-        self.word_keys = mix(self.hashes + np.array([crc32(x.encode()) for x in self.langs], dtype=np.uint64)[self.lang])
+        self.word_keys = mix(self.hashes + np.array([zlib.crc32(x.encode()) for x in self.langs], dtype=np.uint64)[self.lang])
         cuts = np.append(0, np.cumsum(_CUT[self.body], dtype=np.int32))
         self.joined = (row[1:] == row[:-1]) & (cuts[self.starts[1:]] == cuts[self.ends[:-1]])
         self.pair_keys = mix(self.word_keys[:-1] * np.uint64(31) + self.hashes[1:])
 
 
 def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(8 * len(bitmap) - 1)
+    at = keys >> np.uint64(64 - FILTER_BITS)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    values, counts = np.unique(keys, return_counts=True)
-    return pa.RecordBatch.from_pydict({"key": values.view(np.int64), "n": counts})
+def _counted(keys: np.ndarray, share_bits: int) -> pa.RecordBatch:
+    """The keys with their counts, in one row for each share of the key space (their first ``share_bits`` bits)."""
+    values, counts = np.unique(keys >> np.uint64(32 - share_bits), return_counts=True)
+    shares, first = np.unique(values >> np.uint64(32), return_index=True)
+    at = pa.array(np.append(first, len(values)).astype(np.int32))
+    return pa.RecordBatch.from_pydict({
+        "share": pa.array(shares.astype(np.int32)), "keys": pa.ListArray.from_arrays(at, pa.array(values.astype(np.uint32).view(np.int32))),
+        "times": pa.ListArray.from_arrays(at, pa.array(counts.astype(np.int32)))})
 
 
-def _bitmap(counts: DataFrame, least: int) -> np.ndarray:
+def _bitmap(counts: DataFrame, least: int, share_bits: int) -> np.ndarray:
     """A bitmap of the keys whose counts add up to ``least``, of a fixed size whatever their number."""
-    place = F.expr(f"(key & {(1 << FILTER_BITS) - 1}) + 1")
-    frequent = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    out = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
-    for row in parts.toLocalIterator():
-        out[(row.bucket - 1) * len(row.bits) :][: len(row.bits)] = np.frombuffer(row.bits, dtype=np.uint8)
-    return out
+    def mark(share: pa.Table) -> pa.Table:
+        keys, inverse = np.unique(share.column("keys").combine_chunks().flatten().to_numpy().view(np.uint32), return_inverse=True)
+        frequent = np.bincount(inverse, share.column("times").combine_chunks().flatten().to_numpy()) >= least
+        bits = np.zeros(1 << FILTER_BITS - share_bits, dtype=np.uint8)
+        bits[keys[frequent] >> np.uint32(32 - FILTER_BITS + share_bits)] = 1
+        return pa.table({"share": share.column("share")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
+
+    out = np.zeros((1 << share_bits, (1 << FILTER_BITS - share_bits) // 8), dtype=np.uint8)
+    for row in counts.groupBy("share").applyInArrow(mark, "share int, bits binary").toLocalIterator():
+        out[row.share] = np.frombuffer(row.bits, dtype=np.uint8)
+    return out.ravel()
 
 
 def _runs(words: _Words, frequent: np.ndarray, pairs: np.ndarray, longest: int, ranges: int) -> list[tuple[int, tuple[str, ...], int]]:
@@ -187,23 +196,25 @@ def _rows(found: Iterable[tuple[int, CountAutomaton]]) -> pa.Table:
     places, automata = [], []
     for place, automaton in found:
         places.append(place)
-        automata.append(pickle.dumps((automaton.states, automaton.root)))
+        automata.append(zlib.compress(pickle.dumps((automaton.states, automaton.root)), 1))
     return pa.table({"range": pa.array(places, pa.int32()), "automaton": pa.array(automata, pa.binary())})
 
 
 def _automata(table: pa.Table) -> list[CountAutomaton]:
-    return [CountAutomaton(*pickle.loads(x)) for x in table.column("automaton").to_pylist()]
+    return [CountAutomaton(*pickle.loads(zlib.decompress(x))) for x in table.column("automaton").to_pylist()]
 
 
 def count_automata(docs: DataFrame, least: int, longest: int, ranges: int) -> DataFrame:
     """One automaton for each range, of all runs of up to ``longest`` words that occur ``least`` times in a language."""
     context = docs.sparkSession.sparkContext
+    share_bits = min(ranges.bit_length(), FILTER_BITS - 3)
+    schema = "share int, keys array<int>, times array<int>"
 
     def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 23):
-            yield _counted(_Words(batch).word_keys)
+            yield _counted(_Words(batch).word_keys, share_bits)
 
-    word_filter = context.broadcast(_bitmap(docs.mapInArrow(word_counts, "key long, n long"), least))
+    word_filter = context.broadcast(_bitmap(docs.mapInArrow(word_counts, schema), least, share_bits))
 
     def frequent_pairs(words: _Words) -> tuple[np.ndarray, np.ndarray]:
         frequent = _has(word_filter.value, words.word_keys)
@@ -212,9 +223,9 @@ def count_automata(docs: DataFrame, least: int, longest: int, ranges: int) -> Da
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 23):
             words = _Words(batch)
-            yield _counted(words.pair_keys[frequent_pairs(words)[1]])
+            yield _counted(words.pair_keys[frequent_pairs(words)[1]], share_bits)
 
-    pair_filter = context.broadcast(_bitmap(docs.mapInArrow(pair_counts, "key long, n long"), least))
+    pair_filter = context.broadcast(_bitmap(docs.mapInArrow(pair_counts, schema), least, share_bits))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 23):
