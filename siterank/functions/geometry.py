@@ -224,37 +224,30 @@ def polygon_rings(wkt: Column | str) -> Column:
     return _rings(F.lit("POLYGON"), _body(wkt))
 
 
-def contains_point(rings: Column, lat: Column, lon: Column) -> Column:
-    """Whether the point lies in the polygon rings, boundary included (even-odd rule).
+def polygon_edges(wkt: Column | str) -> Column:
+    """array<struct<ax, ay, bx, by>> of all edges of a POLYGON or MULTIPOLYGON, holes included."""
+    def of_ring(r: Column) -> Column:
+        xs, ys, n = r["xs"], r["ys"], F.size(r["xs"])
+        return F.transform(F.sequence(F.lit(0), n - 1), lambda j: F.struct(
+            F.get(xs, j).alias("ax"), F.get(ys, j).alias("ay"), F.get(xs, (j + 1) % n).alias("bx"), F.get(ys, (j + 1) % n).alias("by")))
 
-    A point is inside when it lies on an edge of any ring, or when a ray to the east
-    crosses the rings' edges an odd number of times.
-    """
-    def ring_hits(r: Column) -> Column:
-        xs, ys = r["xs"], r["ys"]
-        n = F.size(xs)
-        edges = F.sequence(F.lit(0), n - 1)
+    return F.flatten(F.transform(polygon_rings(wkt), of_ring))
 
-        def ax(j): return F.get(xs, j)
-        def ay(j): return F.get(ys, j)
-        def bx(j): return F.get(xs, (j + 1) % n)
-        def by(j): return F.get(ys, (j + 1) % n)
 
-        def on_edge(j):
-            cross = (bx(j) - ax(j)) * (lat - ay(j)) - (by(j) - ay(j)) * (lon - ax(j))
-            return ((cross == 0) & (lon >= F.least(ax(j), bx(j))) & (lon <= F.greatest(ax(j), bx(j)))
-                    & (lat >= F.least(ay(j), by(j))) & (lat <= F.greatest(ay(j), by(j))))
+def crosses_or_touches(edges: Column, lat: Column, lon: Column) -> Column:
+    """Whether a point lies inside the edges' polygon, boundary included (even-odd rule).
 
-        def crosses(j):
-            straddles = (ay(j) > lat) != (by(j) > lat)
-            return straddles & (lon < ax(j) + (lat - ay(j)) * (bx(j) - ax(j)) / (by(j) - ay(j)))
+    A point is inside when it lies on an edge, or when a ray to the east crosses the edges an odd
+    number of times. Edges that the ray cannot meet make no difference.
+    """
+    def on_edge(e: Column) -> Column:
+        cross = (e["bx"] - e["ax"]) * (lat - e["ay"]) - (e["by"] - e["ay"]) * (lon - e["ax"])
+        return ((cross == 0) & (lon >= F.least(e["ax"], e["bx"])) & (lon <= F.greatest(e["ax"], e["bx"]))
+                & (lat >= F.least(e["ay"], e["by"])) & (lat <= F.greatest(e["ay"], e["by"])))
 
-        return F.struct(
-            F.exists(edges, on_edge).alias("edge"),
-            F.aggregate(edges, F.lit(0), lambda acc, j: acc + F.when(crosses(j), 1).otherwise(0)).alias("crossings"),
-        )
+    def crosses(e: Column) -> Column:
+        straddles = (e["ay"] > lat) != (e["by"] > lat)
+        return straddles & (lon < e["ax"] + (lat - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"]))
 
-    hits = F.transform(rings, ring_hits)
-    on_boundary = F.exists(hits, lambda h: h["edge"])
-    odd = F.aggregate(hits, F.lit(0), lambda acc, h: acc + h["crossings"]) % 2 == 1
-    return on_boundary | odd
+    crossings = F.aggregate(edges, F.lit(0), lambda n, e: n + F.when(crosses(e), 1).otherwise(0))
+    return F.exists(edges, on_edge) | (crossings % 2 == 1)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
+from siterank.config import materialize
+
 # Share of filled columns a row needs to be kept.
 COMPLETENESS_THRESHOLD = 0.8
 
@@ -60,25 +62,36 @@ def clean_fill_text(df: DataFrame, word: str = TEXT_FILL) -> DataFrame:
     ])
 
 
+def exact_medians(df: DataFrame, names: list[str]) -> dict[str, float | None]:
+    """The exact median of each numeric column, missing values left out; None for a column without values.
+
+    Values are counted and dealt into ranges. The sizes of the ranges tell in which one the middle of a
+    column lies, and only that range is searched, so no task ever holds a whole column.
+    """
+    values = F.array(*[F.struct(F.lit(i).alias("i"), F.when(~_missing(df, name), F.col(_q(name)).cast("double")).alias("v")) for i, name in enumerate(names)])
+    counts = df.select(F.inline(values)).where("v is not null").groupBy("i", "v").agg(F.count("*").alias("n"))
+    dealt = materialize(counts.repartitionByRange("i", "v").withColumn("part", F.spark_partition_id()), "value_counts")
+    parts = dealt.groupBy("i", "part").agg(F.sum("n").alias("size")).selectExpr(
+        "i", "part", "sum(size) over (partition by i) as total", "size", "sum(size) over (partition by i order by part) - size as before")
+    # The middle value, or the two middle ones, by rank from 1.
+    middle = parts.where("before < total div 2 + 1 and before + size >= (total + 1) div 2").drop("size")
+    ranked = dealt.join(F.broadcast(middle), ["i", "part"]).withColumn("upto", F.expr("before + sum(n) over (partition by i, part order by v)"))
+    found = ranked.where("upto >= (total + 1) div 2 and upto - n < total div 2 + 1").groupBy("i").agg(((F.min("v") + F.max("v")) / 2).alias("median"))
+    medians = {row["i"]: row["median"] for row in found.collect()}
+    return {name: medians.get(i) for i, name in enumerate(names)}
+
+
 def numeric_medians(df: DataFrame) -> dict[str, tuple[float | None, bool]]:
     """Exact median and whether a value is missing, for every numeric column.
 
-    A first job finds the columns with a missing value; only those need a median, taken in
-    a second job. An exact median keeps the distinct values of its column, so skipping the
-    complete columns (keys above all) keeps that buffer to the columns that are filled.
+    A first job finds the columns with a missing value; only those get a median.
     """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     if not numeric:
         return {}
     gaps = df.agg(*[F.max(_missing(df, name).cast("int")).alias(f"n{i}") for i, name in enumerate(numeric)]).first()
     holed = [name for i, name in enumerate(numeric) if gaps[f"n{i}"]]
-    medians: dict[str, float | None] = {}
-    if holed:
-        row = df.agg(*[
-            F.median(F.when(~_missing(df, name), F.col(_q(name)).cast("double"))).alias(f"m{i}")
-            for i, name in enumerate(holed)
-        ]).first()
-        medians = {name: row[f"m{i}"] for i, name in enumerate(holed)}
+    medians = exact_medians(df, holed) if holed else {}
     return {name: (medians.get(name), name in medians) for name in numeric}
 
 

@@ -15,16 +15,13 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-log = logging.getLogger(__name__)
+from siterank.operators.nearest import PointIndex, with_nearest
 
-# Rows of cells compared with all centres at once inside a task.
-_ASSIGN_CHUNK = 2048
+log = logging.getLogger(__name__)
 
 
 def _sorted_centres(centres) -> np.ndarray:
@@ -37,29 +34,11 @@ def nearest_centre(df: DataFrame, centres: np.ndarray, lat_col: str, long_col: s
                    out_col: str = "cluster") -> DataFrame:
     """Adds the number of the nearest centre (Euclidean in degrees) to every row.
 
-    ``centres`` is a (k, 2) array of (lat, long) already in numbering order. The comparison
-    runs in NumPy inside each task, over Arrow batches; rows with a null point get null.
+    ``centres`` is a (k, 2) array of (lat, long) already in numbering order. An index over the centres
+    leaves a row only the few that are near it; rows with a null point get null.
     """
-    table = np.asarray(centres, dtype=float)
-    schema = StructType(df.schema.fields + [StructField(out_col, IntegerType(), True)])
-
-    def assign(batches):
-        for pdf in batches:
-            lat = pd.to_numeric(pdf[lat_col], errors="coerce").to_numpy(dtype=float, na_value=np.nan)
-            lon = pd.to_numeric(pdf[long_col], errors="coerce").to_numpy(dtype=float, na_value=np.nan)
-            out = np.full(len(pdf), -1, dtype=np.int64)
-            ok = ~(np.isnan(lat) | np.isnan(lon))
-            idx = np.flatnonzero(ok)
-            for start in range(0, len(idx), _ASSIGN_CHUNK):
-                rows = idx[start:start + _ASSIGN_CHUNK]
-                d = (lat[rows, None] - table[None, :, 0]) ** 2 + (lon[rows, None] - table[None, :, 1]) ** 2
-                out[rows] = np.argmin(d, axis=1)
-            result = pd.array(out, dtype="Int32")
-            result[~ok] = pd.NA
-            pdf[out_col] = result
-            yield pdf
-
-    return df.mapInPandas(assign, schema)
+    table = np.asarray(centres, dtype=float).reshape(-1, 2)
+    return with_nearest(df, np.arange(len(table), dtype=np.int32), PointIndex(table), lat_col, long_col, out_col)
 
 
 def _centre_stats(assigned: DataFrame) -> DataFrame:

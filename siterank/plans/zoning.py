@@ -53,10 +53,14 @@ def parcel_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zoned_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zoned parcels with centroids, checkpointed: the centroid is the costly step and
-    every later stage (cells, k-means passes, labels) reads it again."""
-    centroids = Z.parcel_centroids(drop_unzoned(spark, data_dir)).select(
-        "objectid", "ZONE_CMPLT", "ZONE_SMRY", "centroid_latitude", "centroid_longitude")
+    """The stored zoned parcels with centroids."""
+    return written_centroids(drop_unzoned(spark, data_dir))
+
+
+def written_centroids(parcels: DataFrame) -> DataFrame:
+    """Parcels with centroids, written: the centroid is the costly step and every later stage
+    (cells, k-means passes, labels) reads it again."""
+    centroids = Z.parcel_centroids(parcels).select("objectid", "ZONE_CMPLT", "ZONE_SMRY", "centroid_latitude", "centroid_longitude")
     return materialize(centroids, "zoned_centroids")
 
 
@@ -65,26 +69,25 @@ def centroid_grid_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return Z.grid_frequency(zoned_centroids(spark, data_dir))
 
 
-def _cells_and_centres(spark: SparkSession, data_dir: str, k: int):
-    centroids = zoned_centroids(spark, data_dir)
+def _cells_and_centres(centroids: DataFrame, k: int):
     cells = materialize(Z.grid_frequency(centroids), "centroid_cells")
     table, centres = K.weighted_kmeans(cells, k)
-    return centroids, cells, table, centres
+    return cells, table, centres
 
 
 def weighted_site_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Candidate site centres of a weighted k-means over the centroid cells."""
-    return _cells_and_centres(spark, data_dir, k)[2]
+    return _cells_and_centres(zoned_centroids(spark, data_dir), k)[1]
 
 
 def cell_majority_cluster(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Every grid cell with its cluster: the nearest centre, ties to the lower number."""
-    _, cells, _, centres = _cells_and_centres(spark, data_dir, k)
+    cells, _, centres = _cells_and_centres(zoned_centroids(spark, data_dir), k)
     return K.nearest_centre(cells, centres, "lat_rounded", "long_rounded").select(
         "lat_rounded", "long_rounded", "frequency", "cluster")
 
 
-def _labels(spark: SparkSession, table: DataFrame, n_centres: int) -> DataFrame:
+def _labels(table: DataFrame, n_centres: int) -> DataFrame:
     labels = table.select("cluster", centre_label(F.col("centre_lat"), F.col("centre_long")).alias("centroid_coord"))
     return F.broadcast(labels) if n_centres <= MAX_BROADCAST_CENTRES else labels
 
@@ -99,13 +102,20 @@ def site_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out_
     """
     require_valid_zoning(spark, data_dir)
     out_dir = out_dir or dataset_path(spark, "zoning", data_dir)
-    centroids, _, table, centres = _cells_and_centres(spark, data_dir, k)
+    return _clustered(zoned_centroids(spark, data_dir), k, out_dir)[0]
+
+
+def _clustered(centroids: DataFrame, k: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clusters the parcels, writes them and the site catalog; returns the written parcels and the centres."""
+    spark = centroids.sparkSession
+    cells, table, centres = _cells_and_centres(centroids, k)
+    # Each cell is labelled once; a parcel takes the label of its cell.
+    cells = K.nearest_centre(cells, centres, "lat_rounded", "long_rounded").join(_labels(table, len(centres)), "cluster")
     parcels = Z.with_cell(centroids.select("objectid", "centroid_latitude", "centroid_longitude"))
-    labelled = K.nearest_centre(parcels, centres, "lat_rounded", "long_rounded")
-    clustered = labelled.join(_labels(spark, table, len(centres)), "cluster", "left").select(
+    clustered = parcels.join(cells.drop("frequency"), ["lat_rounded", "long_rounded"], "left").select(
         "objectid", "centroid_latitude", "centroid_longitude", "cluster", "centroid_coord")
     stamp = SN.fresh_stamp(spark, f"{out_dir}/clustered_parcels", f"{out_dir}/site_catalog")
     SN.write_snapshot(clustered, f"{out_dir}/clustered_parcels", "parquet", stamp)
     # The catalog is one JSON object of at most k entries, written as one text file.
     catalog_json(table).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/site_catalog/snapshot={stamp}")
-    return spark.read.parquet(f"{out_dir}/clustered_parcels/snapshot={stamp}")
+    return spark.read.parquet(f"{out_dir}/clustered_parcels/snapshot={stamp}"), table
