@@ -232,19 +232,19 @@ def with_suffixes(left: DataFrame, right: DataFrame, keep: set[str], left_suffix
 
 
 
-def clean_sources(tables: dict[str, DataFrame], merge=None) -> DataFrame:
+def clean_sources(tables: dict[str, DataFrame], merge=None, unfilled: tuple[str, ...] = ()) -> DataFrame:
     """Cleans each named table and combines them.
 
     A table whose cleaning fails is skipped. With both 'zoning' and 'permits' cleaned,
     ``merge(zoning, permits)`` (an as-of join) is the result and other tables are ignored;
-    otherwise the cleaned tables are stacked by column name.
+    otherwise the cleaned tables are stacked by column name. Gaps in the numeric columns ``unfilled`` stay.
     """
     import logging
 
     cleaned = {}
     for name, df in tables.items():
         try:
-            cleaned[name] = clean_table(df)
+            cleaned[name] = clean_table(df, unfilled)
         except Exception as exc:
             logging.getLogger(__name__).warning("skipping table %s: %s", name, exc)
     if not cleaned:

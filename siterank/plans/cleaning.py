@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siterank.config import materialize
+from siterank.config import dataset_path, materialize
 from siterank.operators import cleaning as CL
 from siterank.operators.asof import asof_backward
 from siterank.operators.zoning import round4
 from siterank.plans.zoning import zoned_centroids
+from siterank.sources import snapshots as SN
 from siterank.sources.tables import read_table
 
 
@@ -43,25 +44,33 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_infer_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric type inferred for each permit text column."""
-    return spark.createDataFrame(CL.infer_numeric_types(_permits(spark, data_dir)), "column_name string, inferred_type string")
+    """The numeric type inferred for each permit text column; ``permits_with_numeric_types`` is written."""
+    permits = _permits(spark, data_dir)
+    types = CL.infer_numeric_types(permits)
+    _write_converted(spark, data_dir, "permits_with_numeric_types", CL.apply_types(permits, types))
+    return spark.createDataFrame(types, "column_name string, inferred_type string")
 
 
-def permits_with_numeric_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permits with every all-numeric text column cast to its inferred type."""
+def clean_infer_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each permit text column holds only true and false words; ``permits_with_booleans`` is written."""
     permits = _permits(spark, data_dir)
-    return CL.apply_types(permits, CL.infer_numeric_types(permits))
+    flags = CL.infer_boolean_columns(permits)
+    _write_converted(spark, data_dir, "permits_with_booleans", CL.apply_booleans(permits, flags))
+    return spark.createDataFrame(flags, "column_name string, is_boolean boolean")
 
 
-def clean_infer_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each permit text column holds only true and false words."""
-    return spark.createDataFrame(CL.infer_boolean_columns(_permits(spark, data_dir)), "column_name string, is_boolean boolean")
+def _write_converted(spark: SparkSession, data_dir: str, name: str, permits: DataFrame) -> None:
+    base = dataset_path(spark, name, data_dir)
+    SN.write_snapshot(permits, base, "parquet", SN.fresh_stamp(spark, base))
 
 
-def permits_with_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Permits with every true/false text column converted to boolean."""
-    permits = _permits(spark, data_dir)
-    return CL.apply_booleans(permits, CL.infer_boolean_columns(permits))
+def converted_permits(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The permits as last converted: ``permits_with_numeric_types`` or ``permits_with_booleans``."""
+    base = dataset_path(spark, name, data_dir)
+    stamps = SN.complete_stamps(spark, base)
+    if not stamps:
+        raise FileNotFoundError(f"no {name} for {data_dir}")
+    return spark.read.parquet(f"{base}/snapshot={stamps[-1]}")
 
 
 def clean_permits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +97,10 @@ def permit_zoning_cleaning(spark: SparkSession, data_dir: str, tolerance: float
         round4(F.col("centroid_latitude")).alias("latitude"),
         round4(F.col("centroid_longitude")).alias("longitude"),
     )
-    position = ("latitude", "longitude")
-    zoning = CL.clean_table(points, position).withColumnRenamed("latitude", "zone_latitude")
-    permits = materialize(CL.clean_table(_permits(spark, data_dir), position), "clean_permits")
-    permits, zoning = CL.with_suffixes(permits, zoning, keep={"longitude", "zone_latitude"})
-    return asof_backward(permits, zoning, tolerance, lat="latitude", lon="longitude",
-                         right_lat="zone_latitude", right_lon="longitude", right_order="objectid")
+    def merge(zoning: DataFrame, permits: DataFrame) -> DataFrame:
+        zoning = zoning.withColumnRenamed("latitude", "zone_latitude")
+        permits, zoning = CL.with_suffixes(materialize(permits, "clean_permits"), zoning, keep={"longitude", "zone_latitude"})
+        return asof_backward(permits, zoning, tolerance, lat="latitude", lon="longitude",
+                             right_lat="zone_latitude", right_lon="longitude", right_order="objectid")
+
+    return CL.clean_sources({"zoning": points, "permits": _permits(spark, data_dir)}, merge, unfilled=("latitude", "longitude"))

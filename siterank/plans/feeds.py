@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from siterank.config import dataset_path
 from siterank.operators import listings as L
@@ -15,9 +16,20 @@ from siterank.sources.tables import read_table, spread
 log = logging.getLogger(__name__)
 
 
+def _write_report(spark: SparkSession, data_dir: str, kind: str, report: DataFrame) -> None:
+    """Keeps what a feed skipped beside its rows, as a new snapshot."""
+    base = dataset_path(spark, kind, data_dir)
+    snapshots.write_snapshot(report, base, "parquet", snapshots.fresh_stamp(spark, base))
+
+
 def api_business_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per business of each usable stored API response (stored copies count once)."""
-    return api_feed.business_rows(spread(read_table(spark, data_dir, "api_responses")))
+    """One row per business of each usable stored API response (stored copies count once).
+
+    How many responses were skipped for each reason is written to ``api_skips`` in the work folder.
+    """
+    responses = spread(read_table(spark, data_dir, "api_responses"))
+    _write_report(spark, data_dir, "api_skips", api_feed.skip_counts(responses))
+    return api_feed.business_rows(responses)
 
 
 def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +43,15 @@ def api_response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_restaurant_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 flat fields of every kept item of the stored search pages."""
-    return page_feed.restaurant_items(spread(read_table(spark, data_dir, "search_pages")))
+    """The 25 flat fields of every kept item of the stored search pages.
+
+    The scripts skipped and items dropped on each page are written to ``page_skips`` in the work folder.
+    """
+    pages = spread(read_table(spark, data_dir, "search_pages"))
+    counts = page_feed.extract_report(pages)
+    skipped = counts.select("page_id", (F.col("scripts") - F.col("used_scripts")).alias("skipped_scripts"), "dropped_items")
+    _write_report(spark, data_dir, "page_skips", skipped.where("skipped_scripts > 0 or dropped_items > 0"))
+    return page_feed.restaurant_items(pages)
 
 
 def page_extract_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +64,13 @@ def api_rows(spark: SparkSession, data_dir: str, distinct_responses: bool = True
     return L.normalize_api(api_feed.business_rows(spread(read_table(spark, data_dir, "api_responses")), distinct_responses))
 
 
+def _page_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_feed.restaurant_items(spread(read_table(spark, data_dir, "search_pages")))
+
+
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page items as unified listing columns with their probe order."""
-    return L.normalize_page(page_feed.restaurant_items(spread(read_table(spark, data_dir, "search_pages"))))
+    return L.normalize_page(_page_items(spark, data_dir))
 
 
 def api_listing_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,24 +149,24 @@ def unified_listings(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def price_from_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct API price text (null included) with its price level."""
     from siterank.functions.prices import price_from_symbols as level
-    prices = api_business_rows(spark, data_dir).select("price").distinct()
+    prices = api_feed.business_rows(spread(read_table(spark, data_dir, "api_responses")), distinct_responses=False).select("price").distinct()
     return prices.select("price", level("price").alias("price_category"))
 
 
 def price_from_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct page price band (null included) with its price level."""
     from siterank.functions.prices import price_from_band as level
-    bands = page_restaurant_items(spark, data_dir).select("priceBand").distinct()
+    bands = _page_items(spark, data_dir).select("priceBand").distinct()
     return bands.select("priceBand", level("priceBand").alias("price_category"))
 
 
 def cuisine_to_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct primary cuisine (null included) as a category list."""
     from siterank.functions.listing import cuisine_to_categories as categories
-    cuisines = page_restaurant_items(spark, data_dir).select("primaryCuisine").distinct()
+    cuisines = _page_items(spark, data_dir).select("primaryCuisine").distinct()
     return cuisines.select("primaryCuisine", categories("primaryCuisine").alias("categories"))
 
 
 def enabled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The switched-on feature flags of every kept page item, in page order."""
-    return page_restaurant_items(spark, data_dir).select("page_id", "script_ordinal", "position", "features")
+    return _page_items(spark, data_dir).select("page_id", "script_ordinal", "position", "features")

@@ -102,10 +102,10 @@ def site_clustering(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, out_
     """
     require_valid_zoning(spark, data_dir)
     out_dir = out_dir or dataset_path(spark, "zoning", data_dir)
-    return _clustered(zoned_centroids(spark, data_dir), k, out_dir)[0]
+    return clustered_parcels(zoned_centroids(spark, data_dir), k, out_dir)[0]
 
 
-def _clustered(centroids: DataFrame, k: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def clustered_parcels(centroids: DataFrame, k: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clusters the parcels, writes them and the site catalog; returns the written parcels and the centres."""
     spark = centroids.sparkSession
     cells, table, centres = _cells_and_centres(centroids, k)

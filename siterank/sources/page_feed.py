@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from siterank.functions.variants import is_object, present_but_not_object
 from siterank.schemas import PAGE_ITEM_FIELDS
@@ -23,16 +23,22 @@ SCRIPT_PATTERN = (
     r"(?is)<script(?=\s)[^>]*?\stype\s*=\s*(?:\"application/json\"|'application/json'|application/json(?=[\s>]))[^>]*(>.*?)</script\s*>"
     r"|<script\b[^>]*>.*?</script\s*>|<!--.*?-->")
 
-_LISTING_SCRIPT = StructType([
-    StructField("end of text", BooleanType()),
-    StructField("windowVariables", StructType([
-        StructField("__INITIAL_STATE__", StructType([
-            StructField("multiSearch", StructType([
-                StructField("restaurants", ArrayType(StringType())),
+
+def _listing_script(item_type: DataType) -> ArrayType:
+    return ArrayType(StructType([
+        StructField("end of text", BooleanType()),
+        StructField("windowVariables", StructType([
+            StructField("__INITIAL_STATE__", StructType([
+                StructField("multiSearch", StructType([
+                    StructField("restaurants", ArrayType(item_type)),
+                ])),
             ])),
         ])),
-    ])),
-])
+    ]))
+
+
+# The start of a JSON string whose text starts like an object, after any spaces; escapes included.
+_QUOTED_BRACE = r'"(?:\s|\\[nrt]|\\u00(?:20|09|0[aAdD]))*(?:\{|\\u007[bB])'
 
 # Parent objects of the flat fields: present but null or not an object drops the item.
 ITEM_OBJECT_PATHS = [
@@ -50,15 +56,24 @@ def scripts(html: Column) -> Column:
 
 
 def restaurants(script_text: Column) -> Column:
-    """The raw item texts of a listing script, or null when the script is not one."""
+    """The raw item texts of a listing script, or null when the script is not one.
+
+    An item that is a JSON string becomes null, since its text may look like an object.
+    """
     # Read as the first of two elements of an array, which text after the script's JSON value would spoil.
     wrapped = F.concat(F.lit("["), script_text, F.lit(',{"end of text":true}]'))
+    items_of = lambda elements: F.get(elements, F.lit(0))["windowVariables"]["__INITIAL_STATE__"]["multiSearch"]["restaurants"]
 
     def listing(elements: Column) -> Column:
-        items = F.get(elements, F.lit(0))["windowVariables"]["__INITIAL_STATE__"]["multiSearch"]["restaurants"]
-        return F.when((F.size(elements) == 2) & F.get(elements, F.lit(1))["end of text"] & (F.size(items) > 0), items)
+        return F.when((F.size(elements) == 2) & F.get(elements, F.lit(1))["end of text"] & (F.size(items_of(elements)) > 0), items_of(elements))
+
+    def without_strings(texts: Column) -> Column:
+        # Only a script with a quoted brace can hold such a string; it is read again for the items' types.
+        types = F.when(script_text.rlike(_QUOTED_BRACE), items_of(F.from_json(wrapped, _listing_script(VariantType()))))
+        is_text = lambda i: F.coalesce(F.schema_of_variant(F.get(types, i)) == "STRING", F.lit(False))
+        return F.when(types.isNull(), texts).otherwise(F.transform(texts, lambda text, i: F.when(~is_text(i), text)))
 
-    return F.transform(F.array(F.from_json(wrapped, ArrayType(_LISTING_SCRIPT))), listing)[0]
+    return F.transform(F.transform(F.array(F.from_json(wrapped, _listing_script(StringType()))), listing), without_strings)[0]
 
 
 def _valid(v: Column) -> Column:

@@ -83,6 +83,21 @@ def _nested_from_json(df: DataFrame, schema: StructType) -> DataFrame:
     ])
 
 
+def _escaped(df: DataFrame) -> DataFrame:
+    """Texts that start with a backslash get another one, so that none looks like the null marker."""
+    return df.select(*[
+        F.when(F.startswith(F.col(f.name), F.lit("\\")), F.concat(F.lit("\\"), F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields
+    ])
+
+
+def _unescaped(df: DataFrame) -> DataFrame:
+    return df.select(*[
+        F.when(F.startswith(F.col(f.name), F.lit("\\")), F.substr(F.col(f.name), F.lit(2))).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields
+    ])
+
+
 # CSV options: a null is written as the marker \N (the reader cannot tell an empty quoted
 # field from an empty one, so '' and null need different texts), an empty text as "",
 # quotes inside text are doubled, line breaks stay inside quotes and nothing is trimmed.
@@ -104,7 +119,7 @@ def write_snapshot(df: DataFrame, base: str, fmt: str, stamp: str | None = None)
     """Writes ``df`` as a new snapshot in ``fmt`` ('csv', 'json' or 'parquet'); returns its stamp."""
     stamp = stamp or new_stamp()
     folder = f"{base}/snapshot={stamp}"
-    writer = (_nested_to_json(df) if fmt == "csv" else df).write.mode("errorifexists")
+    writer = (_escaped(_nested_to_json(df)) if fmt == "csv" else df).write.mode("errorifexists")
     if fmt == "csv":
         writer.options(**CSV_WRITE).csv(folder)
     elif fmt == "json":
@@ -125,7 +140,7 @@ def read_snapshot(spark: SparkSession, base: str, stamp: str, fmt: str, schema:
             for f in schema.fields
         ])
         raw = spark.read.schema(text_schema).options(**CSV_READ).csv(folder)
-        df = _nested_from_json(raw, schema)
+        df = _nested_from_json(_unescaped(raw), schema)
     elif fmt == "json":
         df = spark.read.schema(schema).json(folder)
     elif fmt == "parquet":

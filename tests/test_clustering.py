@@ -10,18 +10,19 @@ from siterank.operators.clustering import weighted_kmeans
 from siterank.plans import zoning
 
 
-def test_fixed_point_on_stored_parcels(spark, sf001):
-    cells = Z.grid_frequency(zoning.zoned_centroids(spark, sf001)).cache()
-    table, centres = weighted_kmeans(cells, 25)
+@pytest.mark.parametrize("scale,k", [("sf001", 25), ("sf01", 1000)])
+def test_fixed_point_on_stored_parcels(spark, request, scale, k):
+    cells = Z.grid_frequency(zoning.zoned_centroids(spark, request.getfixturevalue(scale))).cache()
+    table, centres = weighted_kmeans(cells, k)
     pts = np.array([(r["lat_rounded"], r["long_rounded"], r["frequency"]) for r in cells.collect()])
-    assert len(centres) == min(25, len(pts))
+    assert len(centres) == min(k, len(pts))
     d = ((pts[:, None, 0] - centres[None, :, 0]) ** 2 + (pts[:, None, 1] - centres[None, :, 1]) ** 2)
     label = d.argmin(axis=1)
-    for k in range(len(centres)):
-        mine = pts[label == k]
+    for i in range(len(centres)):
+        mine = pts[label == i]
         assert len(mine) > 0
-        assert centres[k][0] == pytest.approx(np.average(mine[:, 0], weights=mine[:, 2]), abs=1e-9)
-        assert centres[k][1] == pytest.approx(np.average(mine[:, 1], weights=mine[:, 2]), abs=1e-9)
+        assert centres[i][0] == pytest.approx(np.average(mine[:, 0], weights=mine[:, 2]), abs=1e-9)
+        assert centres[i][1] == pytest.approx(np.average(mine[:, 1], weights=mine[:, 2]), abs=1e-9)
     rows = table.collect()
     assert sum(r["weight"] for r in rows) == pts[:, 2].sum()
     order = sorted(rows, key=lambda r: r["cluster"])
@@ -36,6 +37,15 @@ def test_site_clustering_labels_every_zoned_parcel(spark, sf001):
     assert out.where("centroid_latitude IS NULL AND cluster IS NOT NULL").count() == 0
 
 
+def test_every_cell_and_its_parcels_have_the_most_frequent_label(spark, sf001):
+    cells = zoning.cell_majority_cluster(spark, sf001, k=25).toPandas()
+    parcels = Z.with_cell(zoning.site_clustering(spark, sf001, k=25)).dropna(subset=["cluster"]).toPandas()
+    counts = parcels.groupby(["lat_rounded", "long_rounded"]).cluster.agg(["size", "nunique"])
+    assert (counts["nunique"] == 1).all()
+    assert counts["size"].to_dict() == cells.set_index(["lat_rounded", "long_rounded"]).frequency.to_dict()
+    assert set(cells.cluster) == set(range(25))
+
+
 def test_site_catalog_file_round_trips(spark, sf001):
     import glob
     import json

@@ -18,6 +18,7 @@ ODD_LISTINGS = [
     ("4", " Blue Grill", 7, 2.5, ["Café", ""], 35.123456789012, -97.98765432109, 4, 4, "yelp"),
     ("5", "", 1, 3.0, ["A,B"], 1e-7, 123.0, 3, 5, "opentable"),
     (None, None, None, None, None, None, None, 2, None, "yelp"),
+    ("\\N", "\\\\N", 1, 3.0, ["\\N"], 1.0, 2.0, 3, 5, "\\"),
 ]
 
 

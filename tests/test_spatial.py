@@ -79,7 +79,8 @@ def _inside(x, y, rings):
     return odd
 
 
-def test_postcodes_equal_brute_force(spark):
+@pytest.mark.parametrize("max_bytes", [1 << 20, 0])
+def test_postcodes_equal_brute_force(spark, max_bytes):
     areas = [
         ("A", "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))", [[(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)]]),
         ("B", "POLYGON ((1 0, 2 0, 2 1, 1 1, 1 0), (1.2 0.2, 1.4 0.2, 1.4 0.4, 1.2 0.4, 1.2 0.2))",
@@ -93,7 +94,7 @@ def test_postcodes_equal_brute_force(spark):
     pts = [(i, lat, lon) for i, lon, lat in [(p[0], p[1], p[2]) for p in pts]]
     area_df = spark.createDataFrame([(c, w) for c, w, _ in areas], "postcode string, area_wkt string")
     pdf = spark.createDataFrame(pts, "id string, lat double, long double")
-    got = {r["id"]: r["postcode"] for r in SP.postcode_of_points(pdf, ["id"], area_df, cell_deg=0.3).collect()}
+    got = {r["id"]: r["postcode"] for r in SP.postcode_of_points(pdf, ["id"], area_df, cell_deg=0.3, max_bytes=max_bytes).collect()}
     for pid, lat, lon in pts:
         if lat is None:
             assert got[pid] is None

@@ -39,3 +39,13 @@ def test_a_response_body_is_one_json_object(spark):
     assert {r["response_id"] for r in business_rows(responses).collect()} == {0, 1}
     reasons = {r["response_id"]: r["reason"] for r in response_quarantine(responses).collect()}
     assert reasons == {2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "null_body"}
+
+
+def test_an_item_that_is_a_text_is_dropped(spark):
+    item = {"restaurantId": 1, "name": "r1", "features": {"zebra": True, "apple": True, "middle": False, "bar": True}}
+    texts = [json.dumps(item), " \n" + json.dumps(item), "{}", "plain"]
+    script = json.dumps({"windowVariables": {"__INITIAL_STATE__": {"multiSearch": {"restaurants": [texts[0], item, *texts[1:], 7, None]}}}})
+    pages = spark.createDataFrame([(1, 1, 1, 200, f'<script type="application/json">{s}</script>') for s in (script, script.replace('"{', '"\\u007b'))],
+                                  "page_id long, cluster_id int, probe_seq long, status int, html string")
+    assert [(r["position"], r["name"], r["features"]) for r in restaurant_items(pages).collect()] == [(1, "r1", ["zebra", "apple", "bar"])] * 2
+    assert [(r["items"], r["kept_items"]) for r in extract_report(pages).collect()] == [(7, 1)] * 2

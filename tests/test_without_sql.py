@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -140,7 +141,7 @@ def test_permit_activity_near_sites_on_stored_tables(spark, sf01):
     permits = {(r["permit_id"], r["permit_type"], r["applied_at"], r["latitude"], r["longitude"])
                for r in read_table(spark, sf01, "permits").collect() if r["applied_at"]}
     newest = max(p[2] for p in permits)
-    recent = [p for p in permits if (newest - p[2]).total_seconds() < 180 * 86400 and None not in p[3:]]
+    recent = [p for p in permits if (newest - p[2]).total_seconds() < 90 * 86400 and None not in p[3:]]
     sites = catalog_sites(spark, sf01).collect()
     d = _haversine_matrix(np.array([p[3] for p in recent]), np.array([p[4] for p in recent]),
                           np.array([s["lat"] for s in sites]), np.array([s["long"] for s in sites]))
@@ -148,3 +149,14 @@ def test_permit_activity_near_sites_on_stored_tables(spark, sf01):
     want = Counter((site, kind) for site, kind, _ in met)
     got = {(r["cluster_id"], r["permit_type"]): r["permits"] for r in spatial.permit_activity_near_sites(spark, sf01).collect()}
     assert got == want and len(got) > 100
+
+
+def test_permit_window_ends_where_it_is_told_to(spark, sf01):
+    end = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
+    applied = {r["applied_at"].replace(tzinfo=dt.timezone.utc) for r in read_table(spark, sf01, "permits").where("latitude is not null").collect()}
+    # A window that starts at one permit's time leaves that permit out; one that ends there counts it.
+    at = max(a for a in applied if a < end)
+    everywhere = 30_000_000.0
+    count = lambda **window: sum(r["permits"] for r in spatial.permit_activity_near_sites(spark, sf01, radius_m=everywhere, **window).where("cluster_id = 0").collect())
+    assert count(days=1, end=at) >= 1
+    assert count(days=1e-9, end=at) >= 1 and count(days=1 / 86400, end=at + dt.timedelta(seconds=1)) == count(days=1e-9, end=at + dt.timedelta(seconds=1))
