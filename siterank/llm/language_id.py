@@ -94,8 +94,12 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None
     The sample is the same whenever the documents are: those that come first by a hash.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "text"))
-    rows = labelled.select("lang", "text", place.alias("place")).where(F.col("place") <= sample).toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
+    keyed = labelled.select("lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    # The texts are chosen by their keys alone; of repeated rows one is enough.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= sample)
+    rows = keyed.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "place").agg(F.min("text").alias("text")).toArrow()
+    rows = rows.sort_by([("lang", "ascending"), ("place", "ascending")])
     if not len(rows):
         return None
     return LanguageModel(rows.column("text").combine_chunks(), rows.column("lang").to_pylist())

@@ -2,10 +2,9 @@
 
 A line is compared by its words, so case, punctuation and spacing do not matter. Each distinct
 line gets MinHash keys of its runs of characters, of shorter runs where the line is short, so that
-a changed word or a typo leaves most runs as they are. All lines that share a key belong to one
-loose cluster, and within it the edit similarity of every two lines with a common key is verified.
-Verified pairs join lines into groups, and of each group only the first occurrence stays in its
-document.
+a changed word or a typo leaves most runs as they are. The lines that share a key are compared by
+their edit similarity, a large group of them block by block. Similar pairs join lines into groups,
+and of each group only the first occurrence stays in its document.
 """
 
 from __future__ import annotations
@@ -61,6 +60,10 @@ def line_keys(lines: pa.Array) -> np.ndarray:
     kept[1:] |= inside[:-1]
     starts = offsets[:-1]
     kept[starts] = inside[starts]
+    # What follows the last word makes no difference.
+    places = np.flatnonzero(kept)
+    last = places[np.cumsum(np.add.reduceat(kept, starts, dtype=np.int64)) - 1]
+    kept[last] = inside[last]
     size = np.add.reduceat(kept, starts, dtype=np.int64)
     values, line = np.where(inside, body, 32)[kept].astype(np.uint64), np.repeat(np.arange(len(size)), size)
     out = np.zeros((len(size), SHORT_KEYS + LONG_KEYS), dtype=np.uint64)
@@ -150,8 +153,8 @@ def similar(a: str, b: str, threshold: float) -> bool:
     return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
 
 
-def marks(texts: list[str]) -> list[int]:
-    """For each text, bits that tell which runs of three characters it has.
+def marks(texts: list[str]) -> np.ndarray:
+    """For each text, a row of bits that tell which runs of three characters it has.
 
     One edit changes three runs at most, so texts that differ in more than three bits for each
     allowed edit need no comparison.
@@ -159,12 +162,9 @@ def marks(texts: list[str]) -> list[int]:
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     bounds = np.append(0, np.cumsum([len(x) for x in texts]))
     bit = (_run_hashes(codes, bounds, 3) % np.uint64(_MARKS)).astype(np.int64)
-    out = []
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        has = np.zeros(_MARKS, dtype=bool)
-        has[bit[start:end]] = True
-        out.append(int.from_bytes(np.packbits(has).tobytes(), "big"))
-    return out
+    has = np.zeros((len(texts), _MARKS), dtype=bool)
+    has[np.repeat(np.arange(len(texts)), np.diff(bounds)), bit] = True
+    return np.packbits(has, axis=1).view(np.uint64)
 
 
 def _links(cell: pa.Table, threshold: float) -> pa.Table:
@@ -176,7 +176,7 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
     keys, first = np.unique(cell.column("line_key").to_numpy(), return_index=True)
     lines = pc.utf8_lower(cell.column("line").take(pa.array(first)))
     plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in lines.to_pylist()]
-    has, near_keys = marks(plain), line_keys(lines)
+    has, near_keys, size = marks(plain), line_keys(lines), np.array([len(x) for x in plain])
     block, across = cell.column("block").to_numpy()[first], cell.column("across")[0].as_py()
     root = list(range(len(keys)))
 
@@ -195,11 +195,10 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
         # Lines that share an earlier key have been compared.
         fresh = ~common[:, :k].any(axis=1)
         others, common = others[fresh], common[fresh].sum(axis=1)
-        for j in others[np.argsort(-common, kind="stable")].tolist():
-            edits = (1 - threshold) * max(len(plain[i]), len(plain[j])) + 1e-9
-            if (has[i] & ~has[j]).bit_count() <= 3 * edits and similar(plain[i], plain[j], threshold):
-                return True
-        return False
+        edits = (1 - threshold) * np.maximum(size[i], size[others]) + 1e-9
+        possible = (np.abs(size[others] - size[i]) <= edits) & (np.bitwise_count(has[i] & ~has[others]).sum(axis=1) <= 3 * edits)
+        others, common = others[possible], common[possible]
+        return any(similar(plain[i], plain[j], threshold) for j in others[np.argsort(-common, kind="stable")].tolist())
 
     for k, column in enumerate(near_keys.T):
         order = np.argsort(column, kind="stable")[np.count_nonzero(column == 0) :]
@@ -232,19 +231,24 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = _texts(docs).select("doc_id", "text_key", "text")
     schema = "doc_id long, text_key long, pos int, line_key long, n_chars int, near array<long>"
     rows = scratch.save(spread(texts).mapInArrow(_line_rows, schema), "rows")
-    lines = rows.groupBy("line_key").agg(
-        F.min(F.struct("doc_id", "text_key", "pos")).alias("first"), F.count("*").alias("times"), F.max("n_chars").alias("n_chars"),
-        F.first("near").alias("near"))
-    lines = scratch.save(lines, "lines")
-
-    # Lines that share a key form a chain, so all of them end up in one cluster.
-    places = lines.select(F.col("line_key").alias("a"), F.explode("near").alias("key"))
-    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
-    chains = places.select("a", before.alias("b")).where("b is not null")
-    clusters = scratch.save(connected_components(chains, scratch, "clusters"), "clusters")
-
-    members = clusters.join(lines, clusters.node == lines.line_key).select("component", "line_key", "n_chars", "first.*")
-    placed = scratch.save(cells(members, "component", "line_key", F.col("n_chars") + LINE_WEIGHT, BLOCK_WEIGHT), "placed")
+    lines = scratch.save(rows.groupBy("line_key").agg(
+        F.min(F.struct("doc_id", "text_key", "pos")).alias("first"), F.count("*").alias("times"), F.max("n_chars").alias("n_chars")), "lines")
+
+    # The keys that different lines share.
+    places = rows.select("line_key", F.explode("near").alias("key"))
+    key = Window.partitionBy("key")
+    shared = places.withColumn("differ", F.min("line_key").over(key) != F.max("line_key").over(key)).where("differ")
+    shared = scratch.save(shared.select("key", "line_key").distinct(), "shared")
+    weight = F.col("n_chars") + LINE_WEIGHT
+    members = shared.join(lines, "line_key").select("key", "line_key", "n_chars", "first.*")
+    sizes = members.groupBy("key").agg(F.sum(weight).alias("weight"), F.min("line_key").alias("least"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("line_key")).alias("all"))
+    sizes = scratch.save(sizes, "sizes")
+    # Near-copies share many keys. Of keys with the same lines one is enough, and large groups that overlap are one.
+    small = sizes.where(F.col("weight") <= BLOCK_WEIGHT).groupBy("n", "all").agg(F.min("key").alias("key")).select("key")
+    overlaps = shared.join(sizes.where(F.col("weight") > BLOCK_WEIGHT), "key").select(F.col("line_key").alias("a"), F.col("least").alias("b"))
+    large = connected_components(overlaps, scratch, "large").withColumnsRenamed({"node": "line_key", "component": "key"})
+    members = members.join(small, "key").unionByName(large.join(lines, "line_key").select("key", "line_key", "n_chars", "first.*"))
+    placed = scratch.save(cells(members, "key", "line_key", weight, BLOCK_WEIGHT), "placed")
     split = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     # The members grow with the documents, so they are never broadcast.
     held = placed.withColumnRenamed("doc_id", "_repeated_id").hint("merge").join(split, ["text_key", "pos"]).where(F.col("_repeated_id").eqNullSafe(F.col("doc_id")))
@@ -255,7 +259,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     links = held.select("cell", "block", "across", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
     groups = scratch.save(connected_components(links, scratch, "groups"), "groups")
 
-    grouped = lines.drop("near").join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
+    grouped = lines.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
     grouped = grouped.where("times > 1 or component is not null").withColumn("component", F.coalesce("component", "line_key"))
     stays = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     repeated = grouped.join(stays, "component").select("line_key", "stays")

@@ -19,7 +19,8 @@ FOOT = ('<footer>', '<div class="footer">', '<div id="footer">', '<div class="co
 SIDE = ('<aside>', '<div class="sidebar">', '<div id="sidebar" class="widget">', '<div role="complementary">')
 NOTE = ('<div class="cookie notice">', '<div id="cookie-banner">', '<div class="consent popup">', '<div class="alert notice">', '<div role="alert">', '<div class="newsletter subscribe">', '<div role="dialog" class="modal">')
 ADVERT = ('<div class="ad">', '<div class="ads">', '<div class="advert">', '<div class="advertisement">', '<div id="sponsored">', '<aside class="promo ad">', '<ins class="adslot">')
-COMMENTS = ('<section class="comments">', '<div id="comments">', '<div class="comment">', '<ol class="comment-list">', '<div id="disqus_thread" class="replies discussion">')
+COMMENTS = ('<section class="comments">', '<div id="comments">', '<div class="comment">', '<ol class="comment-list">', '<div id="disqus_thread" class="replies discussion">',
+            '<div class="reviews">', '<ul class="responses">', '<div class="feedback">', '<div id="talkback">', '<section class="reader opinions">', '<div class="user thread">', '<div class="discussion">', '<ul class="replies">')
 FORM = ('<form>', '<form class="search">', '<form id="login">')
 
 

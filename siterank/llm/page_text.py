@@ -26,9 +26,9 @@ from siterank.sources.tables import spread, table_path
 SAMPLE, TRAINING_PAGES = 100, 600
 
 _ATTRIBUTES = r"""((?:"[^"]*"|'[^']*'|[^>"'])*+)"""
-# Comments, elements whose content is no text of the page, tags, and declarations.
+# Comments, images without content, elements whose content is no text of the page, tags, and declarations.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|title|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES[1:-1]}(?<=/)>|<(script|style|template|noscript|textarea|select|svg|title|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][\w:-]*){_ATTRIBUTES}>|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Za-z][a-z]*")
@@ -45,6 +45,10 @@ class Block:
     features: frozenset[str]
 
 
+def _singular(word: str) -> str:
+    return word[:-1] if len(word) > 3 and word[-1] == "s" else word
+
+
 def blocks(page: str) -> list[Block]:
     """The leaf blocks of a page that hold any text, in page order."""
     found: list[Block] = []
@@ -92,7 +96,7 @@ def blocks(page: str) -> list[Block]:
                 leave(name, frozenset({"ul", "ol", "dl", "table"}))
             own = {f"in {name}"}
             for value in _NAMES.finditer(tag[5]):
-                own.update(f"named {word.lower()}" for word in _WORDS.findall(value[1] or value[2] or value[3] or ""))
+                own.update(f"named {_singular(word.lower())}" for word in _WORDS.findall(value[1] or value[2] or value[3] or ""))
             outer = stack[-1][1]
             stack.append((name, outer if own <= outer else outer | own))
     parts.append(html.unescape(page[at:]))
@@ -195,6 +199,8 @@ def extract_text(pages: DataFrame, field: ChainField) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every stored page. A bounded sample of the pages lends the training pages its words."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
-    sample = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "html").limit(SAMPLE)
+    # Ids are chosen first, so that only the chosen pages leave their tasks.
+    chosen = [row.page_id for row in pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE).collect()]
+    sample = pages.where(F.col("page_id").isin(chosen)).groupBy("page_id").agg(F.min("html").alias("html")).orderBy("page_id")
     texts = [b.text for row in sample.collect() for b in blocks(row.html or "")]
     return extract_text(pages, fit_field(texts))

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
+import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,13 +26,16 @@ from siterank.sources.tables import spread, table_path
 
 # Ranges with less than GAP bytes between them are read together, up to READ bytes at once.
 GAP, READ = 1 << 16, 1 << 23
+# Bytes of an archive that one task reads.
+TASK = 1 << 27
 
 INDEX = "page_id long, url string, digest string, record_type string, refers_to long, file string, offset long, length long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path of a folder that all executors share."""
+    """The file system and the path of a folder that all executors share, as Spark names it."""
+    uri = re.sub(r"^s3[an]://", "s3://", uri)
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
 
 
@@ -38,20 +44,23 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, original: bool) -> bytes:
-    """One WARC response record, or a revisit record that holds the HTTP header alone."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: tuple[int | None, str | None] | None) -> bytes:
+    """One WARC record: a response, or a revisit that holds the HTTP header alone and names the page it repeats.
+
+    Every record has an id of its own, also if rows repeat; the fields Page-ID and Refers-To-Page-ID hold the ids of the pages.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    body = http + payload if original else http
-    head = [
-        "WARC/1.1", f"WARC-Type: {'response' if original else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-        f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}",
-    ]
-    if url is not None:
-        head.append("WARC-Target-URI: " + url.replace("\r", "%0D").replace("\n", "%0A"))
-    if not original:
-        head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{'' if refers_to is None else refers_to}>"]
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+    body = http if refers_to else http + payload
+    fields = {
+        "WARC-Type": "revisit" if refers_to else "response", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Date": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}",
+        "Content-Type": "application/http; msgtype=response", "Content-Length": len(body), "Page-ID": page_id,
+    }
+    if refers_to:
+        fields |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+                   "WARC-Refers-To-Target-URI": refers_to[1], "Refers-To-Page-ID": refers_to[0]}
+    lines = [f"{name}: {value}".replace("\r", "%0D").replace("\n", "%0A") for name, value in fields.items() if value is not None]
+    return "\r\n".join(["WARC/1.1", *lines]).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
 def parse_record(data: bytes) -> dict:
@@ -59,11 +68,11 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][10:-1] or -1) if fields.get(name, "<urn:page:>") != "<urn:page:>" else None
+    number = lambda name: int(fields[name]) if name in fields else None
     original = fields["WARC-Type"] == "response"
     return {
-        "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "page_id": number("Page-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
+        "refers_to": number("Refers-To-Page-ID"), "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
         "payload_bytes": int(http.decode().rpartition("Content-Length: ")[2]), "payload": payload if original else None,
     }
 
@@ -78,7 +87,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.unhex(F.sha1(html)).alias("_sha1"))
-    newest = pages.select("page_id", F.unhex(F.sha1(html)).alias("_sha1")).groupBy("_sha1").agg(F.max("page_id").alias("_newest"))
+    newest = pages.select("page_id", "url", F.unhex(F.sha1(html)).alias("_sha1")).groupBy("_sha1").agg(F.max(F.struct("page_id", "url")).alias("_newest"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -90,11 +99,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
             for batch in batches:
                 rows = []
-                for page_id, url, text, newest_id in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                    payload, original = text.encode(), page_id == newest_id
+                for page_id, url, text, newest in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    payload, newest_id = text.encode(), newest["page_id"]
+                    original = page_id == newest_id
                     digest = sha1_base32(payload)
                     packer = zlib.compressobj(1, zlib.DEFLATED, 31)
-                    data = packer.compress(record(page_id, url, payload, digest, newest_id, original)) + packer.flush()
+                    data = packer.compress(record(page_id, url, payload, digest, None if original else (newest_id, newest["url"]))) + packer.flush()
                     out.write(data)
                     rows.append((page_id, url, digest, "response" if original else "revisit", None if original else newest_id, name, offset, len(data)))
                     offset += len(data)
@@ -106,9 +116,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The records that the rows of an index name, as ``RECORDS``.
 
-    Each archive's selected ranges are read in order by one task; a large archive's by several.
+    The selected ranges are dealt to tasks by the bytes of the archives, and read in order.
     """
-    by_place = index.select("file", "offset", "length").repartition("file", (F.col("offset") / (16 * READ)).cast("int")).sortWithinPartitions("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK))
+    # Neighbouring records stay together, in parts small enough to be dealt evenly.
+    part = F.floor(F.col("offset") / min(TASK, max(size // (4 * tasks), GAP)))
+    by_place = index.select("file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)

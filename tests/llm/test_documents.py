@@ -101,6 +101,30 @@ def test_similar_lines_of_any_length_share_a_key(n_words):
     assert ((a == b) & (a > 0)).any(axis=1).mean() > 0.97
 
 
+def test_keys_do_not_depend_on_what_surrounds_the_words():
+    lines = ["alpha beta gamma delta report", "  alpha - beta gamma, delta report.", "alpha beta gamma delta report!? "]
+    keys = line_keys(pa.array(lines))
+    assert (keys == keys[0]).all() and (keys[0] > 0).any()
+
+
+def test_groups_equal_those_of_comparing_all_lines(spark):
+    # Made-up lines with typos, full stops and repeated rows.
+    rng = random.Random(12)
+    lines = [" ".join(prose(i, rng.randint(3, 25))) for i in range(60)]
+    for line in lines[:40]:
+        at = rng.randrange(len(line))
+        lines.append(line[:at] + "z" + line[at + 1 :] + rng.choice(["", ".", "!"]))
+    plain = [x.rstrip(".!") for x in lines]
+    group = list(range(len(lines)))
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        if similar(plain[i], plain[j], 0.8):
+            group = [group[i] if g == group[j] else g for g in group]
+    want = {i for i in range(len(lines)) if any(group[j] == group[i] for j in range(i))}
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines)] + [(3, lines[3])], "doc_id long, text string")
+    got = {r.doc_id for r in drop_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert got <= want and len(got) >= 0.95 * len(want) and len(want) >= 40
+
+
 def test_short_lines_that_differ_in_the_year_are_one(spark):
     # Made-up footers.
     docs = spark.createDataFrame([(i, f"Copyright {1990 + i} Acme Ltd") for i in range(30)], "doc_id long, text string")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +51,32 @@ def test_odd_pages(spark, field):
     assert {r.text for r in got if r.page_id in (1, 2)} == {""}
 
 
+@pytest.mark.parametrize("clutter", ['<svg class=i />', '<svg class="i"/>', "<svg><title>icon words</title><path d='m'/></svg>"])
+def test_images_hide_no_text(field, clutter):
+    # A made-up article with an icon.
+    page = f"<html><body><nav><a href=/>Home</a></nav><article><h1>A title of words</h1><p>{clutter}The first sentence has some words.</p><p>And so has the second one.</p></article></body></html>"
+    assert main_text(page, field) == "A title of words\nThe first sentence has some words.\nAnd so has the second one."
+
+
+@pytest.mark.parametrize("name", ["reviews", "comment", "reader-responses", "discussions"])
+def test_reader_comments_of_any_common_name_go(field, name):
+    # A made-up article with a comment inside.
+    article = "".join(f"<p>Sentence {i} of the article has a few more words in it.</p>" for i in range(5))
+    page = f'<html><body><article><h1>A title of words</h1>{article}<div class="{name}"><p>I liked this a lot, thank you.</p></div></article><footer>&copy; us</footer></body></html>'
+    text = main_text(page, field)
+    assert "liked" not in text and text.count("Sentence") == 5
+
+
+def test_records_have_dates_and_ids_of_their_own(spark):
+    scratch = Scratch(spark, "test-headers")
+    folder = scratch.path("archives")
+    pages = spark.createDataFrame([(1, "http://a", "x"), (2, "http://b", "x"), (2, "http://b", "x"), (None, None, "y")], "page_id long, url string, html string")
+    scratch.save(write_archives(pages, folder), "index")
+    heads = [gzip.decompress(Path(f).read_bytes()).decode() for f in glob.glob(f"{folder.removeprefix('file:')}/*")]
+    ids = re.findall(r"WARC-Record-ID: <urn:uuid:([\w-]{36})>", "".join(heads))
+    assert len(set(ids)) == 4 and len(re.findall(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r", "".join(heads))) == 4
+
+
 def test_archives_return_what_was_written(spark):
     pages = [(1, "http://a", "same"), (7, "http://b\n", "same"), (3, None, None), (4, "http://d", ""), (5, "http://e", "é" * 100000), (6, "u", "\r\n\r\n")]
     scratch = Scratch(spark, "test-warc")
