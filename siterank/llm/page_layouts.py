@@ -74,7 +74,7 @@ def labelled_pages(texts: list[str], count: int, seed: int = 5) -> Iterator[str]
         body = [main_block() for _ in range(rng.choice((1, 3, 8, 20)))]
         for _ in range(rng.choice((0, 0, 1, 2))):  # clutter within the article
             body.insert(rng.randint(0, len(body)), clutter((ADVERT, NOTE, LINKS, FORM, SIDE)))
-        article = closed(rng.choice(MAIN), title + "".join(body) + (clutter((COMMENTS,)) if rng.random() < 0.2 else ""))
+        article = closed(rng.choice(MAIN), title + "".join(body) + (clutter((COMMENTS,)) if rng.random() < 0.5 else ""))
         before = [clutter((HEAD, LINKS, ADVERT, NOTE, FORM, SIDE)) for _ in range(rng.randint(0, 4))]
         after = [clutter((COMMENTS, SIDE, LINKS, ADVERT, NOTE, FORM)) for _ in range(rng.randint(0, 3))]
         last = [clutter((FOOT,))] if rng.random() < 0.8 else []

@@ -23,7 +23,7 @@ from siterank.llm.page_layouts import MAIN_MARK, labelled_pages
 from siterank.sources.tables import spread, table_path
 
 # Stored pages whose words fill the training pages, and the number of those pages.
-SAMPLE, TRAINING_PAGES = 100, 600
+SAMPLE, TRAINING_PAGES = 100, 1200
 
 _ATTRIBUTES = r"""((?:"[^"]*"|'[^']*'|[^>"'])*+)"""
 # Comments, images without content, elements whose content is no text of the page, tags, and declarations.
