@@ -170,13 +170,12 @@ def marks(texts: list[str]) -> np.ndarray:
 def _links(cell: pa.Table, threshold: float) -> pa.Table:
     """Links that join the similar lines of a cell: each line with another of its group.
 
-    Every two lines that share a key are candidates. Lines already joined are not compared again,
-    so thousands of near-copies take about one comparison each.
+    Every two lines with the same ``key`` are candidates. Lines already joined are not compared again, so
+    thousands of near-copies take about one comparison each.
     """
-    keys, first = np.unique(cell.column("line_key").to_numpy(), return_index=True)
-    lines = pc.utf8_lower(cell.column("line").take(pa.array(first)))
-    plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in lines.to_pylist()]
-    has, near_keys, size = marks(plain), line_keys(lines), np.array([len(x) for x in plain])
+    keys, first, line = np.unique(cell.column("line_key").to_numpy(), return_index=True, return_inverse=True)
+    plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in pc.utf8_lower(cell.column("line").take(pa.array(first))).to_pylist()]
+    has, size = marks(plain), np.array([len(x) for x in plain])
     block, across = cell.column("block").to_numpy()[first], cell.column("across")[0].as_py()
     root = list(range(len(keys)))
 
@@ -186,36 +185,17 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
             i = root[i]
         return i
 
-    def joins(i: int, members: list[int], k: int) -> bool:
-        """Whether line i is similar to any of the members; those with most keys in common come first."""
-        others = np.array(members)
-        if across:
-            others = others[block[others] != block[i]]
-        common = (near_keys[others] == near_keys[i]) & (near_keys[i] > 0)
-        # Lines that share an earlier key have been compared.
-        fresh = ~common[:, :k].any(axis=1)
-        others, common = others[fresh], common[fresh].sum(axis=1)
-        edits = (1 - threshold) * np.maximum(size[i], size[others]) + 1e-9
-        possible = (np.abs(size[others] - size[i]) <= edits) & (np.bitwise_count(has[i] & ~has[others]).sum(axis=1) <= 3 * edits)
-        others, common = others[possible], common[possible]
-        return any(similar(plain[i], plain[j], threshold) for j in others[np.argsort(-common, kind="stable")].tolist())
-
-    for k, column in enumerate(near_keys.T):
-        order = np.argsort(column, kind="stable")[np.count_nonzero(column == 0) :]
-        cuts = np.flatnonzero(np.diff(column[order])) + 1
-        starts, ends = np.append(0, cuts), np.append(cuts, len(order))
-        for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
-            groups: dict[int, list[int]] = {}
-            for i in order[start:end].tolist():
-                own = find(i)
-                met = [r for r, members in groups.items() if r == own or joins(i, members, k)]
-                parts = sorted((groups.pop(r) for r in met), key=len, reverse=True) or [[]]
-                for part in parts[1:]:
-                    parts[0].extend(part)
-                parts[0].append(i)
-                for r in met:
-                    root[r] = own
-                groups[own] = parts[0]
+    order = np.lexsort((line, cell.column("key").to_numpy()))
+    for members in np.split(line[order], np.flatnonzero(np.diff(cell.column("key").to_numpy()[order])) + 1):
+        for place, i in enumerate(members[1:].tolist(), 1):
+            others = members[:place]
+            edits = (1 - threshold) * np.maximum(size[i], size[others]) + 1e-9
+            possible = (np.abs(size[others] - size[i]) <= edits) & (np.bitwise_count(has[i] & ~has[others]).sum(axis=1) <= 3 * edits)
+            if across:
+                possible &= block[others] != block[i]
+            for j in others[possible].tolist():
+                if find(i) != find(j) and similar(plain[i], plain[j], threshold):
+                    root[find(i)] = find(j)
     joined = [i for i in range(len(keys)) if find(i) != i]
     return pa.table({"a": keys[joined], "b": keys[[find(i) for i in joined]]})
 
@@ -256,7 +236,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, threshold)
 
-    links = held.select("cell", "block", "across", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
+    links = held.select("cell", "key", "block", "across", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
     groups = scratch.save(connected_components(links, scratch, "groups"), "groups")
 
     grouped = lines.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")
