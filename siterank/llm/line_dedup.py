@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +25,54 @@ from siterank.llm.hashing import LETTERS_AND_DIGITS, mix, slices, text_bytes, wo
 from siterank.llm.scratch import Scratch
 from siterank.sources.tables import spread, table_path
 
-# Lines of up to SHORT bytes get SHORT_KEYS keys, each of SHORT_ROWS MinHash values of runs of SHORT_RUN
-# bytes. Lines from LONG bytes on get keys of longer runs, which unrelated long lines rarely share.
-# Lines in between get both, so that similar lines always have keys of one kind.
-SHORT, SHORT_RUN, SHORT_KEYS, SHORT_ROWS = 96, 5, 32, 4
-LONG, LONG_RUN, LONG_KEYS, LONG_ROWS = 64, 8, 12, 3
+
+@dataclass(frozen=True)
+class KeyKind:
+    """How lines of ``least`` to ``most`` bytes get ``keys`` keys, each of ``rows`` MinHash values.
+
+    The values are minima over all runs of ``run`` bytes, ``values`` of them in all; several keys
+    may use the same one. More rows keep unrelated lines apart, which matters the more lines there are.
+    """
+
+    least: int
+    most: int
+    run: int
+    values: int
+    keys: int
+    rows: int
+
+
+# The kinds overlap by more than similar lines can differ in length, so such lines always have keys of one kind.
+KINDS = (KeyKind(1, 48, 5, 64, 32, 4), KeyKind(38, 110, 5, 64, 32, 5), KeyKind(88, 1 << 62, 8, 24, 16, 4))
 # Characters that a block of a cell holds; each line counts for at least LINE_WEIGHT of them.
 BLOCK_WEIGHT, LINE_WEIGHT = 1 << 19, 128
+# Cells that a task compares, one after the other.
+_CELLS_A_TASK = 8
 # Bits that tell which runs of three characters a line has.
 _MARKS = 1024
+# Unrelated texts of n characters are usually more than n / _UNRELATED edits apart.
+_UNRELATED = 1.7
+# Up to how many words of two texts are passed over to find where they go on alike, nearest places first.
+_SKIPS = sorted(((x, y) for x in range(5) for y in range(5) if x or y), key=lambda skip: (max(skip), sum(skip)))
+# Lines that one line is compared with at a time.
+_NEXT = 64
 # Runs that are hashed at once, so that temporary arrays stay in the cache.
 _PIECE = 1 << 15
 
 _random = np.random.default_rng(11)
-_FACTORS = _random.integers(0, 1 << 32, (SHORT_KEYS + LONG_KEYS) * SHORT_ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, (SHORT_KEYS + LONG_KEYS) * SHORT_ROWS, dtype=np.uint32)
+_MOST_VALUES = max(kind.values for kind in KINDS)
+_FACTORS = _random.integers(0, 1 << 32, _MOST_VALUES, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, _MOST_VALUES, dtype=np.uint32)
+
+
+def _choices(kind: KeyKind) -> np.ndarray:
+    """Which values make up each key: every value is used about equally often, never twice in a key."""
+    each = kind.values // kind.rows
+    deals = [_random.permutation(kind.values)[: each * kind.rows].reshape(each, kind.rows) for _ in range(-(-kind.keys // each))]
+    return np.concatenate(deals)[: kind.keys]
+
+
+_CHOICES = [_choices(kind) for kind in KINDS]
 
 
 def _run_hashes(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -51,8 +85,20 @@ def _run_hashes(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray
     return mix(out)
 
 
+def _byte_runs(values: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the up to eight bytes from each place on; a line's last runs end with the line."""
+    out, n = np.append(values, np.zeros(8, dtype=np.uint64)), len(values)
+    for k in (1, 2, 4):
+        out[:-k] |= out[k:] << np.uint64(8 * k)
+    out = out[:n] & np.uint64((1 << 8 * size) - 1)
+    for left in range(1, size):  # places with fewer bytes left in their line
+        at = (bounds[1:] - left)[np.diff(bounds) >= left]
+        out[at] &= np.uint64((1 << 8 * left) - 1)
+    return mix(out)
+
+
 def line_keys(lines: pa.Array) -> np.ndarray:
-    """One row of SHORT_KEYS + LONG_KEYS keys for each line, which has words; 0 where it has no such key."""
+    """One row of keys for each line, which has words: those of each kind in turn, 0 where a kind is not for its length."""
     body, offsets = text_bytes(lines)
     inside = LETTERS_AND_DIGITS[body]
     # What separates two words counts as one space.
@@ -66,22 +112,23 @@ def line_keys(lines: pa.Array) -> np.ndarray:
     kept[last] = inside[last]
     size = np.add.reduceat(kept, starts, dtype=np.int64)
     values, line = np.where(inside, body, 32)[kept].astype(np.uint64), np.repeat(np.arange(len(size)), size)
-    out = np.zeros((len(size), SHORT_KEYS + LONG_KEYS), dtype=np.uint64)
-    kinds = ((size <= SHORT, SHORT_RUN, range(SHORT_KEYS), SHORT_ROWS),
-             (size >= LONG, LONG_RUN, range(SHORT_KEYS, SHORT_KEYS + LONG_KEYS), LONG_ROWS))
-    for some, run, columns, n in kinds:
+    out, column = np.zeros((len(size), sum(kind.keys for kind in KINDS)), dtype=np.uint64), 0
+    for kind, choices in zip(KINDS, _CHOICES, strict=True):
+        some = (size >= kind.least) & (size <= kind.most)
         rows, own, bounds = np.flatnonzero(some), values[some[line]], np.append(0, np.cumsum(size[some]))
         at = 0
         while at < len(rows):
             stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _PIECE, side="right")) - 1)
             cuts = bounds[at : stop + 1] - bounds[at]
-            runs = _run_hashes(own[bounds[at] : bounds[stop]], cuts, run).astype(np.uint32)
-            for k in columns:
+            runs = _byte_runs(own[bounds[at] : bounds[stop]], cuts, kind.run).astype(np.uint32)
+            least = np.array([np.minimum.reduceat(runs * _FACTORS[v] + _SHIFTS[v], cuts[:-1]) for v in range(kind.values)], dtype=np.uint64)
+            for k, chosen in enumerate(choices, column):
                 key = np.full(stop - at, k + 1, dtype=np.uint64)
-                for r in range(k * SHORT_ROWS, k * SHORT_ROWS + n):
-                    key = mix(key * np.uint64(31) + np.minimum.reduceat(runs * _FACTORS[r] + _SHIFTS[r], cuts[:-1]))
+                for v in chosen:
+                    key = mix(key * np.uint64(31) + least[v])
                 out[rows[at:stop], k] = key | np.uint64(1)
             at = stop
+        column += kind.keys
     return out
 
 
@@ -142,6 +189,27 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def word_edits(a: list[str], b: list[str]) -> int:
+    """Edits that surely turn text ``a`` into ``b``: whole words replaced, left out or put in.
+
+    Where the words differ, the nearest place at which both go on alike comes next. This takes one
+    walk along the words, and for texts with a few changed words it is close to the edit distance.
+    """
+    i = j = edits = 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        for x, y in _SKIPS:
+            if i + x < len(a) and j + y < len(b) and a[i + x] == b[j + y]:
+                break
+        else:
+            break
+        edits += max(sum(map(len, a[i : i + x])) + x, sum(map(len, b[j : j + y])) + y)
+        i, j = i + x, j + y
+    return edits + max(sum(map(len, a[i:])) + len(a) - i, sum(map(len, b[j:])) + len(b) - j)
+
+
 def similar(a: str, b: str, threshold: float) -> bool:
     """Whether 1 - edit distance / length of the longer text is at least ``threshold``."""
     longest = max(len(a), len(b))
@@ -150,7 +218,17 @@ def similar(a: str, b: str, threshold: float) -> bool:
         return False
     a, b = trim(a, b)
     # Replacing the whole rest takes as many edits as the longer one has characters.
-    return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
+    if max(len(a), len(b)) <= allowed:
+        return True
+    if word_edits(a.split(" "), b.split(" ")) <= allowed:
+        return True
+    # The first n characters of both are at most as far apart as the texts, plus the difference in
+    # length. Those of unrelated texts exceed that soon, and so do the last n.
+    spare = allowed + abs(len(a) - len(b))
+    n = int(_UNRELATED * spare) + 8
+    if 2 * n < min(len(a), len(b)) and (edit_distance(a[:n], b[:n]) > spare or edit_distance(a[-n:], b[-n:]) > spare):
+        return False
+    return edit_distance(a, b) <= allowed
 
 
 def marks(texts: list[str]) -> np.ndarray:
@@ -177,27 +255,33 @@ def _links(cell: pa.Table, threshold: float) -> pa.Table:
     plain = [" ".join(re.findall(r"[^\W_]+", x)) for x in pc.utf8_lower(cell.column("line").take(pa.array(first))).to_pylist()]
     has, size = marks(plain), np.array([len(x) for x in plain])
     block, across = cell.column("block").to_numpy()[first], cell.column("across")[0].as_py()
-    root = list(range(len(keys)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+    group, members_of = np.arange(len(keys)), {i: [i] for i in range(len(keys))}
+    apart: set[tuple[int, int]] = set()
 
     order = np.lexsort((line, cell.column("key").to_numpy()))
     for members in np.split(line[order], np.flatnonzero(np.diff(cell.column("key").to_numpy()[order])) + 1):
         for place, i in enumerate(members[1:].tolist(), 1):
-            others = members[:place]
-            edits = (1 - threshold) * np.maximum(size[i], size[others]) + 1e-9
-            possible = (np.abs(size[others] - size[i]) <= edits) & (np.bitwise_count(has[i] & ~has[others]).sum(axis=1) <= 3 * edits)
-            if across:
-                possible &= block[others] != block[i]
-            for j in others[possible].tolist():
-                if find(i) != find(j) and similar(plain[i], plain[j], threshold):
-                    root[find(i)] = find(j)
-    joined = [i for i in range(len(keys)) if find(i) != i]
-    return pa.table({"a": keys[joined], "b": keys[[find(i) for i in joined]]})
+            at = place
+            while at:  # the nearest before it first: once it has joined their group, that group needs no more comparison
+                others, at = members[max(0, at - _NEXT) : at][::-1], max(0, at - _NEXT)
+                others = others[group[others] != group[i]]
+                edits = (1 - threshold) * np.maximum(size[i], size[others]) + 1e-9
+                possible = np.abs(size[others] - size[i]) <= edits
+                for x, y in ((has[i], ~has[others]), (~has[i], has[others])):
+                    possible &= np.bitwise_count(x & y).sum(axis=1) <= 3 * edits
+                if across:
+                    possible &= block[others] != block[i]
+                for j in others[possible].tolist():
+                    if group[i] == group[j] or (i, j) in apart:
+                        continue
+                    if similar(plain[i], plain[j], threshold):
+                        less, more = sorted((int(group[i]), int(group[j])), key=lambda g: len(members_of[g]))
+                        group[members_of[less]] = more
+                        members_of[more] += members_of.pop(less)
+                    else:
+                        apart.add((i, j))
+    joined = np.flatnonzero(group != np.arange(len(keys)))
+    return pa.table({"a": keys[joined], "b": keys[group[joined]]})
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -228,15 +312,18 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     overlaps = shared.join(sizes.where(F.col("weight") > BLOCK_WEIGHT), "key").select(F.col("line_key").alias("a"), F.col("least").alias("b"))
     large = connected_components(overlaps, scratch, "large").withColumnsRenamed({"node": "line_key", "component": "key"})
     members = members.join(small, "key").unionByName(large.join(lines, "line_key").select("key", "line_key", "n_chars", "first.*"))
-    placed = scratch.save(cells(members, "key", "line_key", weight, BLOCK_WEIGHT), "placed")
+    placed = scratch.save(cells(members, "key", "line_key", weight, BLOCK_WEIGHT, together=True), "placed")
     split = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     # The members grow with the documents, so they are never broadcast.
     held = placed.withColumnRenamed("doc_id", "_repeated_id").hint("merge").join(split, ["text_key", "pos"]).where(F.col("_repeated_id").eqNullSafe(F.col("doc_id")))
 
+    # Comparing takes far longer than reading, so the number of tasks follows the cells, not their bytes.
+    tasks = placed.select("cell").distinct().count() // _CELLS_A_TASK + 1
+
     def compare(cell: pa.Table) -> pa.Table:
         return _links(cell, threshold)
 
-    links = held.select("cell", "key", "block", "across", "line_key", "line").groupBy("cell").applyInArrow(compare, "a long, b long")
+    links = held.select("cell", "key", "block", "across", "line_key", "line").repartition(tasks, "cell").groupBy("cell").applyInArrow(compare, "a long, b long")
     groups = scratch.save(connected_components(links, scratch, "groups"), "groups")
 
     grouped = lines.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")

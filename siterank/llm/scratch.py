@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siterank.config import work_dir
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """A fresh folder for one run's intermediate tables.
@@ -28,9 +30,20 @@ class Scratch:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes the rows and returns them as read from the written table."""
+        """Writes the rows and returns them as read from the written table.
+
+        Once the table is written nothing needs the shuffle files behind it, so Spark removes them.
+        """
         path = self.path(name)
-        df.write.parquet(path)
+        before = self.spark.conf.get(_REMOVE_SHUFFLES, None)
+        self.spark.conf.set(_REMOVE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(_REMOVE_SHUFFLES)
+            else:
+                self.spark.conf.set(_REMOVE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
