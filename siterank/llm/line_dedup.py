@@ -57,7 +57,7 @@ _SKIPS = sorted(((x, y) for x in range(5) for y in range(5) if x or y), key=lamb
 # Lines that one line is compared with at a time.
 _NEXT = 64
 # Runs that are hashed at once, so that temporary arrays stay in the cache.
-_PIECE = 1 << 15
+_PIECE = 1 << 16
 
 _random = np.random.default_rng(11)
 _MOST_VALUES = max(kind.values for kind in KINDS)
@@ -116,18 +116,19 @@ def line_keys(lines: pa.Array) -> np.ndarray:
     for kind, choices in zip(KINDS, _CHOICES, strict=True):
         some = (size >= kind.least) & (size <= kind.most)
         rows, own, bounds = np.flatnonzero(some), values[some[line]], np.append(0, np.cumsum(size[some]))
-        at = 0
+        least, at = np.zeros((kind.values, len(rows)), dtype=np.uint32), 0
         while at < len(rows):
             stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _PIECE, side="right")) - 1)
             cuts = bounds[at : stop + 1] - bounds[at]
             runs = _byte_runs(own[bounds[at] : bounds[stop]], cuts, kind.run).astype(np.uint32)
-            least = np.array([np.minimum.reduceat(runs * _FACTORS[v] + _SHIFTS[v], cuts[:-1]) for v in range(kind.values)], dtype=np.uint64)
-            for k, chosen in enumerate(choices, column):
-                key = np.full(stop - at, k + 1, dtype=np.uint64)
-                for v in chosen:
-                    key = mix(key * np.uint64(31) + least[v])
-                out[rows[at:stop], k] = key | np.uint64(1)
+            for v in range(kind.values):
+                least[v, at:stop] = np.minimum.reduceat(runs * _FACTORS[v] + _SHIFTS[v], cuts[:-1])
             at = stop
+        for k, chosen in enumerate(choices, column):
+            key = np.full(len(rows), k + 1, dtype=np.uint64)
+            for v in chosen:
+                key = mix(key * np.uint64(31) + least[v])
+            out[rows, k] = key | np.uint64(1)
         column += kind.keys
     return out
 
