@@ -1,10 +1,12 @@
 """Weighted k-means over centroid grid cells, refined to an exact fixed point.
 
-MLlib's KMeans (k-means|| seeding, ``weightCol``) finds the first solution. Its stopping
-rule is a tolerance, so the result need not be a fixed point; a few exact Lloyd passes
-follow, each one Spark job over the cells: assign every cell to its nearest centre, then
-move every centre to the weighted mean of its cells. Only the k centres travel to the
-driver, so the cells may be as many as the data holds.
+MLlib's KMeans (k-means|| seeding, ``weightCol``) finds the first solution: over the cells, or
+over squares of cells where there are many. Lloyd's algorithm then needs more passes the more cells
+there are, so most passes run over a summary of bounded size. A Spark job over all cells assigns
+each to its nearest centre and merges those far from a border between clusters into squares; the
+others stay as they are. Passes over that summary run on the driver until the centres rest, and the
+next job starts from there. As each square lies in one cluster, the first pass over a summary moves the
+centres exactly as a pass over all cells would: when it moves none, the centres are a fixed point.
 
 Centres are numbered 0..k'-1 by ascending latitude, then longitude; nearest-centre ties go
 to the lower number.
@@ -13,16 +15,33 @@ to the lower number.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siterank.operators.nearest import PointIndex, with_nearest
+from siterank.operators.nearest import PointIndex, positions, squared_degrees, with_nearest
 
 log = logging.getLogger(__name__)
 
+# Squares of cells for each centre that the first solution is found on.
+SQUARES_PER_CENTRE = 64
+# Squares along each side of the box around all cells, which are divided further where cells are dense.
+_SIDE = 128
+# Squares of a summary between a centre and the one nearest to it.
+_REACH = 6
+# Border cells in a summary: about so many at most, and never more than this share of all cells.
+MAX_BORDER_CELLS = 100_000
+MAX_BORDER_SHARE = 0.25
+# Passes over one summary, and summaries after which each serves one pass only: such passes always end.
+MAX_PASSES = 1000
+MAX_SUMMARIES = 200
+# Centres that move by no more degrees than this are at rest.
+AT_REST = 1e-12
+
 
 def _sorted_centres(centres) -> np.ndarray:
     arr = np.asarray(centres, dtype=float).reshape(-1, 2)
@@ -41,16 +60,6 @@ def nearest_centre(df: DataFrame, centres: np.ndarray, lat_col: str, long_col: s
     return with_nearest(df, np.arange(len(table), dtype=np.int32), PointIndex(table), lat_col, long_col, out_col)
 
 
-def _centre_stats(assigned: DataFrame) -> DataFrame:
-    w = F.col("frequency").cast("double")
-    return assigned.groupBy("cluster").agg(
-        (F.sum(w * F.col("lat_rounded")) / F.sum(w)).alias("centre_lat"),
-        (F.sum(w * F.col("long_rounded")) / F.sum(w)).alias("centre_long"),
-        F.sum("frequency").cast("bigint").alias("weight"),
-        F.count(F.lit(1)).alias("cells"),
-    )
-
-
 def _initial_centres(cells: DataFrame, k: int, seed: int, max_iter: int) -> np.ndarray:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -70,6 +79,82 @@ def _initial_centres(cells: DataFrame, k: int, seed: int, max_iter: int) -> np.n
     return np.array([list(c) for c in model.clusterCenters()], dtype=float)
 
 
+def _squares(cells: DataFrame, n_cells: int, n: int) -> DataFrame:
+    """The cells merged into about ``n`` squares, smaller where cells are dense: the mean point and the weight of each."""
+    lat, lon, w = F.col("lat_rounded"), F.col("long_rounded"), F.col("frequency")
+    box = cells.agg(F.min(lat).alias("y"), F.min(lon).alias("x"), F.greatest(F.max(lat) - F.min(lat), F.max(lon) - F.min(lon)).alias("side")).first()
+    side = (box["side"] or 1.0) / _SIDE
+    up, right = (lat - F.lit(box["y"])) / F.lit(side), (lon - F.lit(box["x"])) / F.lit(side)
+    placed = cells.select("*", F.floor(up).alias("_y"), F.floor(right).alias("_x"), (up - F.floor(up)).alias("_up"), (right - F.floor(right)).alias("_right"))
+    parts = placed.groupBy("_y", "_x").agg(F.ceil(F.sqrt(F.count("*") * F.lit(n / n_cells))).alias("_parts"))
+    return placed.join(F.broadcast(parts), ["_y", "_x"]).groupBy(
+        "_y", "_x", F.floor(F.col("_up") * F.col("_parts")).alias("_i"), F.floor(F.col("_right") * F.col("_parts")).alias("_j")).agg(
+        (F.sum(w * lat) / F.sum(w)).alias("lat_rounded"), (F.sum(w * lon) / F.sum(w)).alias("long_rounded"), F.sum(w).alias("frequency"))
+
+
+def _summary(cells: DataFrame, centres: np.ndarray, share: float) -> pa.Table:
+    """Weighted points that stand for all cells: the ``share`` nearest to a border, and squares of the others.
+
+    Each has its cluster, its weight and the weighted sums of its cells' offsets from the centre.
+    """
+    apart = PointIndex(centres).leads(centres)[1]
+    side = np.clip(apart, 1e-9, 1.0) / _REACH
+    shared = cells.sparkSession.sparkContext.broadcast((centres, side))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, side = shared.value
+        index = PointIndex(centres)
+        for batch in batches:
+            at = positions(batch, "lat_rounded", "long_rounded")
+            placed = np.isfinite(at).all(axis=1)
+            at, weight = at[placed], batch.column("frequency").cast(pa.float64()).to_numpy(zero_copy_only=False)[placed]
+            own, lead = index.leads(at)
+            off = at - centres[own]
+            # A square is known by its steps from the centre, a border cell by its offset.
+            key, n = np.clip(np.floor(off / side[own, None]), -_REACH, _REACH - 1), int(share * len(at))
+            border = np.argsort(lead / side[own], kind="stable")[:n]
+            key[border] = off[border]
+            alone = np.zeros(len(at), dtype=bool)
+            alone[border] = True
+            yield pa.RecordBatch.from_pydict({
+                "cluster": own, "alone": alone, "y": key[:, 0], "x": key[:, 1], "weight": weight, "lat": weight * off[:, 0], "long": weight * off[:, 1]})
+
+    points = cells.select("lat_rounded", "long_rounded", "frequency").mapInArrow(
+        place, "cluster long, alone boolean, y double, x double, weight double, lat double, long double")
+    return points.groupBy("cluster", "alone", "y", "x").agg(*[F.sum(c).alias(c) for c in ("weight", "lat", "long")]).toArrow()
+
+
+def _lloyd_passes(centres: np.ndarray, summary: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Up to ``most`` Lloyd passes over a summary: how far each centre moved, the weights of the clusters and the passes.
+
+    They end when no centre moves, or when one has no points left.
+    """
+    mine, weight, lat, lon = (summary.column(c).to_numpy() for c in ("cluster", "weight", "lat", "long"))
+    by = np.column_stack([lat, lon])
+    at = centres[mine] + by / weight[:, None]
+    moved = start = np.zeros_like(centres)
+    passes, slack = 0, 0.0
+    while True:
+        total, lat, lon = (np.bincount(mine, v, len(centres)) for v in (weight, by[:, 0], by[:, 1]))
+        if not total.all():
+            return moved, total, passes
+        before, moved, passes = moved, np.column_stack([lat, lon]) / total[:, None], passes + 1
+        if passes == most or np.abs(moved - before).max() <= AT_REST:
+            return moved, total, passes
+        if passes == 1 or np.hypot(*(moved - start).T).max() >= slack / 2 * (1 - 1e-9):
+            # For each point, the centres that can be its nearest until one has moved by half the slack.
+            start, index = moved, PointIndex(centres + moved)
+            slack = float(np.clip(np.median(index.leads(index.points)[1]), 1e-9, 1.0)) / 2
+            row, one = index.nearly_nearest(at, slack)
+            off, first = at[row] - centres[one], np.flatnonzero(np.diff(row, prepend=-1))
+            chosen = np.zeros(len(at), dtype=np.int64)
+        d = squared_degrees(off, moved[one])
+        nearest = np.flatnonzero(d == np.minimum.reduceat(d, first)[row])[::-1]
+        # Written from the last to the first, so that the lower number wins a tie.
+        chosen[row[nearest]] = nearest
+        mine, by = one[chosen], weight[:, None] * off[chosen]
+
+
 def _farthest_cells(cells: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
     assigned = nearest_centre(cells, centres, "lat_rounded", "long_rounded")
     table = [(i, float(a), float(b)) for i, (a, b) in enumerate(centres)]
@@ -90,7 +175,7 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
 
     Returns the centre table (cluster, centre_lat, centre_long, weight, cells) and the
     (k', 2) centre array in numbering order, where k' = min(k, number of cells). ``cells``
-    should be materialized (checkpointed) by the caller: it is scanned once per pass.
+    should be materialized (checkpointed) by the caller: it is scanned once per summary.
     """
     spark = cells.sparkSession
     n_cells = cells.count()
@@ -100,34 +185,32 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
     if n_cells <= k:
         centres = _sorted_centres(cells.select("lat_rounded", "long_rounded").collect())
     else:
-        centres = _sorted_centres(_initial_centres(cells, k, seed, init_iter))
+        many = n_cells > SQUARES_PER_CENTRE * k
+        start = _squares(cells, n_cells, SQUARES_PER_CENTRE * k) if many else cells
+        centres = _sorted_centres(_initial_centres(start, k, seed, init_iter))
         if len(centres) < k:
             # The seeding found fewer distinct centres than asked: start the rest at the
             # cells farthest from the centres found.
             centres = _sorted_centres(np.vstack([centres, _farthest_cells(cells, centres, k - len(centres))]))
 
-    # Every pass that moves a centre lowers the total squared distance, so the passes end.
-    passes = 0
+    share, summaries = min(MAX_BORDER_SHARE, MAX_BORDER_CELLS / n_cells), 0
     while True:
-        passes += 1
-        assigned = nearest_centre(cells, centres, "lat_rounded", "long_rounded")
-        stats = {r["cluster"]: (r["centre_lat"], r["centre_long"]) for r in _centre_stats(assigned).collect()}
-        empty = [i for i in range(len(centres)) if i not in stats]
-        moved = np.array([stats.get(i, (np.nan, np.nan)) for i in range(len(centres))], dtype=float)
-        if empty:
-            # A centre lost all its cells: restart it at the cells farthest from their centres.
-            keep = moved[~np.isnan(moved[:, 0])]
-            seeds = _farthest_cells(cells, centres, len(empty))
-            moved = np.vstack([keep, seeds])
-        moved = _sorted_centres(moved)
-        if not empty and moved.shape == centres.shape and np.allclose(moved, centres, rtol=0.0, atol=1e-12):
-            centres = moved
+        summaries += 1
+        moved, weights, passes = _lloyd_passes(centres, _summary(cells, centres, share), MAX_PASSES if summaries <= MAX_SUMMARIES else 1)
+        log.info("k-means summary %d: %d passes moved the centres by up to %g degrees", summaries, passes, np.abs(moved).max())
+        if not passes:
+            # Centres without cells restart at the cells farthest from their centres.
+            centres = _sorted_centres(np.vstack([centres[weights > 0], _farthest_cells(cells, centres, int((weights == 0).sum()))]))
+            continue
+        centres = _sorted_centres(centres + moved)
+        if passes == 1 and np.abs(moved).max() <= AT_REST:
             break
-        centres = moved
-        log.info("k-means refinement pass %d moved the centres", passes)
 
-    final = nearest_centre(cells, centres, "lat_rounded", "long_rounded")
-    table = _centre_stats(final).select(
-        F.col("cluster").cast("int").alias("cluster"), "centre_lat", "centre_long", "weight", "cells"
-    )
-    return table, centres
+    w, lat, lon = F.col("frequency").cast("double"), F.col("lat_rounded"), F.col("long_rounded")
+    means = nearest_centre(cells, centres, "lat_rounded", "long_rounded").groupBy("cluster").agg(F.sum(w * lat) / F.sum(w), F.sum(w * lon) / F.sum(w))
+    centres = _sorted_centres([r[1:] for r in means.where("cluster is not null").collect()])
+    # The numbers follow these very positions: a sum in another order could differ in the last digit.
+    numbered = spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(centres)], "cluster int, centre_lat double, centre_long double")
+    sizes = nearest_centre(cells, centres, "lat_rounded", "long_rounded").groupBy("cluster").agg(
+        F.sum("frequency").cast("bigint").alias("weight"), F.count(F.lit(1)).alias("cells"))
+    return numbered.join(sizes, "cluster"), centres

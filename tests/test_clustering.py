@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from siterank.operators import clustering
 from siterank.operators import zoning as Z
 from siterank.operators.clustering import weighted_kmeans
 from siterank.plans import zoning
@@ -60,3 +61,24 @@ def test_site_catalog_file_round_trips(spark, sf001):
     assert sorted(int(k) for k in catalog) == sorted(labels)
     for key, centre in catalog.items():
         assert labels[int(key)] == f"({centre['latitude']:.4f}, {centre['longitude']:.4f})"
+
+
+def test_many_cells_are_first_clustered_as_few_squares(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    places = np.concatenate([rng.normal((35.3, -97.5), 0.004, (9000, 2)), rng.uniform((35.0, -97.8), (35.6, -97.2), (9000, 2))])
+    places, counts = np.unique(places.round(4), axis=0, return_counts=True)
+    cells = spark.createDataFrame([(*map(float, p), int(n)) for p, n in zip(places, counts)], "lat_rounded double, long_rounded double, frequency long")
+    seen, first = [], clustering._initial_centres
+
+    def spy(start, *args):
+        seen.append(start.agg({"*": "count", "frequency": "sum"}).first().asDict())
+        return first(start, *args)
+
+    monkeypatch.setattr(clustering, "_initial_centres", spy)
+    table, centres = weighted_kmeans(cells, 20)
+    # Every parcel counts from the start, but far fewer points than cells are clustered first.
+    assert seen[0]["sum(frequency)"] == counts.sum() and seen[0]["count(1)"] < len(places) / 2
+    label = ((places[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    means = [np.average(places[label == i], axis=0, weights=counts[label == i]) for i in range(20)]
+    assert np.allclose(means, centres, rtol=0, atol=1e-9)
+    assert [r.weight for r in table.orderBy("cluster").collect()] == [counts[label == i].sum() for i in range(20)]
