@@ -62,3 +62,9 @@ def test_many_parts_many_holes_and_line_breaks(spark):
     got = [(r["centroid_longitude"], r["centroid_latitude"]) for r in rows]
     assert got[0] == pytest.approx((1, 1)) and got[2] == pytest.approx((1, 1))
     assert None not in got[1]
+
+
+def test_only_complete_lists_of_polygons_have_a_centroid(spark):
+    texts = ["MULTIPOLYGON (((0 0, 0 3, 3 3)), ((9 9, 9 8, 8 8)),)", "POLYGON ((0 0, 0 3, 3 3),)", "POLYGON ((0 0, 0 3, +3 3))"]
+    rows = with_centroid(spark.createDataFrame(list(enumerate(texts)), "i int, g string"), "g").orderBy("i").collect()
+    assert [(r["centroid_longitude"], r["centroid_latitude"]) for r in rows] == [(None, None), (None, None), (1.0, 2.0)]
