@@ -93,30 +93,38 @@ def _types(counts: np.ndarray) -> list[np.ndarray]:
     return [(counts == 1).astype(np.int64), (counts == 2).astype(np.int64), (counts > 2).astype(np.int64)]
 
 
+def count_bytes(*counts: np.ndarray) -> int:
+    """How many bytes each count takes in a file: 4 for all but very large ones, then 8."""
+    return 4 if all(c.max(initial=0) < 1 << 32 for c in counts) else 8
+
+
 @dataclass
 class Arrays:
-    """Sorted hashes with their counts, in one file for each kind and shard."""
+    """Sorted hashes with their counts, in one file for each kind and shard.
+
+    ``files`` has each file's name, how many hashes it holds, and how many bytes a count takes.
+    """
 
     folder: str
     bits: int
-    files: dict[tuple[int, int], tuple[str, int]]
-    _open: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
+    files: dict[tuple[int, int], tuple[str, int, int]]
+    _open: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_open": {}}
 
-    def _read(self, kind: int, shard: int) -> np.ndarray:
-        """Row 0 has the hashes; the others the counts."""
+    def _read(self, kind: int, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes, and their counts in one row or several."""
         if (kind, shard) not in self._open:
-            name, columns = self.files[kind, shard]
+            name, size, width = self.files[kind, shard]
             store, path = open_folder(self.folder)
             if isinstance(store, fs.LocalFileSystem):
-                data = np.memmap(f"{path}/{name}", dtype=np.uint64, mode="r")
+                data = np.memmap(f"{path}/{name}", dtype=np.uint8, mode="r")
             else:  # a store that cannot be mapped: hold one shard at a time
                 self._open.clear()
                 with store.open_input_file(f"{path}/{name}") as file:
-                    data = np.frombuffer(file.read(), dtype=np.uint64)
-            self._open[kind, shard] = data.reshape(columns, -1)
+                    data = np.frombuffer(file.read(), dtype=np.uint8)
+            self._open[kind, shard] = data[: 8 * size].view(np.uint64), data[8 * size :].view(f"u{width}").reshape(-1, size)
         return self._open[kind, shard]
 
     def find(self, kind: int, keys: np.ndarray, columns: int = 1) -> np.ndarray:
@@ -126,9 +134,9 @@ class Arrays:
         cuts = np.searchsorted(distinct >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
         for shard, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if start < end and (kind, shard) in self.files:
-                data, some = self._read(kind, shard), distinct[start:end]
-                at = np.minimum(np.searchsorted(data[0], some), data.shape[1] - 1)
-                out[:, start:end] = np.where(data[0][at] == some, data[1 : columns + 1, at].astype(np.int64), 0)
+                (hashes, counts), some = self._read(kind, shard), distinct[start:end]
+                at = np.minimum(np.searchsorted(hashes, some), len(hashes) - 1)
+                out[:, start:end] = np.where(hashes[at] == some, counts[:columns, at].astype(np.int64), 0)
         return out[:, where]
 
 
@@ -152,11 +160,13 @@ def _store(rows: DataFrame, folder: str, bits: int, derive: Callable[[int, np.nd
             own = np.flatnonzero(place == at)
             kind, shard = int(at) >> bits, int(at) & (1 << bits) - 1
             summed = _summed(keys[own], *(table.column(c).to_numpy()[own] for c in "abc"[: 3 if kind == CONTEXTS else 1]))
+            width = count_bytes(*summed[1:])
             name = f"{kind}-{shard}-{TaskContext.get().taskAttemptId()}.bin"
             with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-                for column in summed:
-                    out.write(np.ascontiguousarray(column).view(np.uint64).tobytes())
-            stored = _rows(kind, np.array([shard], np.uint64), np.array([len(summed)]))
+                out.write(np.ascontiguousarray(summed[0]).tobytes())
+                for counts in summed[1:]:
+                    out.write(counts.astype(f"u{width}").tobytes())
+            stored = _rows(kind, np.array([shard], np.uint64), np.array([len(summed[0])]), np.array([width]))
             yield stored.append_column("file", pa.array([name]))
             for batch in derive(kind, *summed[:2]):
                 yield batch.append_column("file", pa.nulls(len(batch), pa.string()))
@@ -234,7 +244,7 @@ def fit_bigrams(docs: DataFrame, scratch: Scratch) -> BigramModel:
     derived = counted.where("file is null and kind >= 0").drop("file")
     ended = scratch.save(_store(derived, folder, bits, _derive), "ended")
     both = counted.unionByName(ended)
-    files = {(r.kind, r.key): (r.file, r.a + 0) for r in both.where("file is not null").collect()}
+    files = {(r.kind, r.key): (r.file, r.a, r.b) for r in both.where("file is not null").collect()}
     numbers = np.zeros((4, 6), dtype=np.int64)
     for r in both.where("kind < 0").groupBy("kind", "key").agg(F.sum("a").alias("n")).collect():
         numbers[-1 - r.kind, r.key] = r.n

@@ -13,7 +13,7 @@ import pytest
 from siterank.llm.language_id import UNKNOWN, fit_languages, identify_languages
 from siterank.llm.line_dedup import drop_repeated_lines, edit_distance, line_keys, similar
 from siterank.llm.ngram_join import fewest_matches, ngram_jaccard_join
-from siterank.llm.ngram_lm import fit_bigrams, score_texts
+from siterank.llm.ngram_lm import count_bytes, fit_bigrams, score_texts
 from siterank.llm.pieces import MODEL_FILE, Codec, PieceModel, StreamingEncoder, encode_texts
 from siterank.llm.scratch import Scratch
 from siterank.llm.source_mix import fit_lengths, mix_sources
@@ -185,6 +185,13 @@ def test_bigrams_prefer_what_they_have_read(spark):
     assert model.words[5] == 5 * 7 + 5 + 1 and all(r.score < 0 for r in got.values())
 
 
+def test_counts_take_four_bytes_unless_they_are_very_large(spark):
+    model = fit_bigrams(table(spark, [(1, "to be or not to be", None, None)]), Scratch(spark, "test-bigrams"))
+    sizes = {(kind, shard): os.path.getsize(os.path.join(model.arrays.folder, file[0])) for (kind, shard), file in model.arrays.files.items()}
+    assert sum(size for (kind, _), size in sizes.items() if kind == 0) == 5 * (8 + 4)  # four words and the end
+    assert count_bytes(np.array([1, (1 << 32) - 1])) == 4 and count_bytes(np.array([1]), np.array([1 << 32])) == 8
+
+
 @pytest.fixture(scope="module")
 def piece_model():
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
