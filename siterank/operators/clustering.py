@@ -4,9 +4,11 @@ MLlib's KMeans (k-means|| seeding, ``weightCol``) finds the first solution: over
 over squares of cells where there are many. Lloyd's algorithm then needs more passes the more cells
 there are, so most passes run over a summary of bounded size. A Spark job over all cells assigns
 each to its nearest centre and merges those far from a border between clusters into squares; the
-others stay as they are. Passes over that summary run on the driver until the centres rest, and the
-next job starts from there. As each square lies in one cluster, the first pass over a summary moves the
-centres exactly as a pass over all cells would: when it moves none, the centres are a fixed point.
+others stay as they are. Passes over that summary run on the driver, and the next job starts from there.
+Over the first summaries, each pass carries the centres on in the direction of their last move, since plain
+passes take very many small steps; over the later ones, plain passes run until the centres rest. As each
+square lies in one cluster, the first pass over a summary moves the centres exactly as a pass over all
+cells would: when it moves none, the centres are a fixed point.
 
 Centres are numbered 0..k'-1 by ascending latitude, then longitude; nearest-centre ties go
 to the lower number.
@@ -29,16 +31,22 @@ log = logging.getLogger(__name__)
 
 # Squares of cells for each centre that the first solution is found on.
 SQUARES_PER_CENTRE = 64
+# Passes over these squares; finer summaries go on from there.
+SQUARE_PASSES = 20
 # Squares along each side of the box around all cells, which are divided further where cells are dense.
 _SIDE = 128
 # Squares of a summary between a centre and the one nearest to it.
-_REACH = 6
+_REACH = 12
 # Border cells in a summary: about so many at most, and never more than this share of all cells.
-MAX_BORDER_CELLS = 100_000
+MAX_BORDER_CELLS = 500_000
 MAX_BORDER_SHARE = 0.25
 # Passes over one summary, and summaries after which each serves one pass only: such passes always end.
 MAX_PASSES = 1000
 MAX_SUMMARIES = 200
+# Summaries whose first passes carry the centres on in the direction of their last move, how many passes, and the share of that move.
+SWINGING, SWINGS, _SWING = 8, 150, 0.95
+# Centres near its own that a point is compared with, passes after which these are found anew, and points compared at once.
+_NEIGHBOURS, _RENEWED, _AT_ONCE = 20, 10, 1 << 13
 # Centres that move by no more degrees than this are at rest.
 AT_REST = 1e-12
 
@@ -124,35 +132,65 @@ def _summary(cells: DataFrame, centres: np.ndarray, share: float) -> pa.Table:
     return points.groupBy("cluster", "alone", "y", "x").agg(*[F.sum(c).alias(c) for c in ("weight", "lat", "long")]).toArrow()
 
 
-def _lloyd_passes(centres: np.ndarray, summary: pa.Table, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _neighbours(centres: np.ndarray) -> np.ndarray:
+    """For each centre, the numbers of those nearest to it, itself included, in ascending order."""
+    out = np.repeat(np.arange(len(centres))[:, None], min(_NEIGHBOURS, len(centres)), axis=1)
+    for rows, some, d in PointIndex(centres).meetings(centres, squared_degrees):
+        n = min(out.shape[1], len(some))
+        out[rows, :n] = some[np.argpartition(d, n - 1, axis=1)[:, :n]]
+    return np.sort(out, axis=1)
+
+
+def _lloyd_passes(centres: np.ndarray, summary: pa.Table, most: int, swing: int = 0) -> tuple[np.ndarray, np.ndarray, int]:
     """Up to ``most`` Lloyd passes over a summary: how far each centre moved, the weights of the clusters and the passes.
 
-    They end when no centre moves, or when one has no points left.
+    They end when no centre moves, or when one has no points left. In the first ``swing`` passes the centres
+    go on in the direction of their last move, which takes them past places where single passes come to rest early.
     """
     mine, weight, lat, lon = (summary.column(c).to_numpy() for c in ("cluster", "weight", "lat", "long"))
-    by = np.column_stack([lat, lon])
+    mine, by = mine.copy(), np.column_stack([lat, lon])
     at = centres[mine] + by / weight[:, None]
-    moved = start = np.zeros_like(centres)
-    passes, slack = 0, 0.0
+    # By how much the nearest centre is surely nearer than any other: only points without such a lead are compared again.
+    lead = np.zeros(len(at))
+    means = place = np.zeros_like(centres)
+    passes = 0
     while True:
         total, lat, lon = (np.bincount(mine, v, len(centres)) for v in (weight, by[:, 0], by[:, 1]))
         if not total.all():
-            return moved, total, passes
-        before, moved, passes = moved, np.column_stack([lat, lon]) / total[:, None], passes + 1
-        if passes == most or np.abs(moved - before).max() <= AT_REST:
-            return moved, total, passes
-        if passes == 1 or np.hypot(*(moved - start).T).max() >= slack / 2 * (1 - 1e-9):
-            # For each point, the centres that can be its nearest until one has moved by half the slack.
-            start, index = moved, PointIndex(centres + moved)
-            slack = float(np.clip(np.median(index.leads(index.points)[1]), 1e-9, 1.0)) / 2
-            row, one = index.nearly_nearest(at, slack)
-            off, first = at[row] - centres[one], np.flatnonzero(np.diff(row, prepend=-1))
-            chosen = np.zeros(len(at), dtype=np.int64)
-        d = squared_degrees(off, moved[one])
-        nearest = np.flatnonzero(d == np.minimum.reduceat(d, first)[row])[::-1]
-        # Written from the last to the first, so that the lower number wins a tie.
-        chosen[row[nearest]] = nearest
-        mine, by = one[chosen], weight[:, None] * off[chosen]
+            return means, total, passes
+        before, means, passes = means, np.column_stack([lat, lon]) / total[:, None], passes + 1
+        if passes == most or (passes > swing or passes == 1) and np.abs(means - place).max() <= AT_REST:
+            return means, total, passes
+        last, place = place, means
+        if 1 < passes < swing:
+            place = means + min(_SWING, passes / (passes + 3)) * (means - before)
+        if passes % _RENEWED == 1:
+            near = _neighbours(centres + place)
+        step = np.hypot(*(place - last).T)
+        lead -= (step + step[near].max(axis=1))[mine]
+        unsure = np.flatnonzero(lead <= 0)
+        # By how much a neighbour's squared distance exceeds that of the own centre: linear in the point's offset from it.
+        now = centres + place
+        away = now[near] - now[:, None]
+        up, right, apart = away[..., 0], away[..., 1], (away**2).sum(axis=2)
+        up, right = -2 * up, -2 * right
+        for rows in np.array_split(unsure, len(unsure) // _AT_ONCE + 1):
+            own, row = mine[rows], np.arange(len(rows))
+            off = at[rows] - now[own]
+            d = up[own]
+            d *= off[:, :1]
+            more = right[own]
+            more *= off[:, 1:]
+            d += more
+            d += apart[own]
+            first, square = d.argmin(axis=1), (off**2).sum(axis=1)
+            least = d[row, first]
+            d[row, first] = np.inf
+            lead[rows] = np.sqrt(np.maximum(d.min(axis=1) + square, 0)) - np.sqrt(np.maximum(least + square, 0))
+            chosen = near[own, first]
+            changed = chosen != own
+            rows, chosen = rows[changed], chosen[changed]
+            mine[rows], by[rows] = chosen, weight[rows, None] * (at[rows] - centres[chosen])
 
 
 def _farthest_cells(cells: DataFrame, centres: np.ndarray, m: int) -> np.ndarray:
@@ -187,7 +225,7 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
     else:
         many = n_cells > SQUARES_PER_CENTRE * k
         start = _squares(cells, n_cells, SQUARES_PER_CENTRE * k) if many else cells
-        centres = _sorted_centres(_initial_centres(start, k, seed, init_iter))
+        centres = _sorted_centres(_initial_centres(start, k, seed, min(init_iter, SQUARE_PASSES) if many else init_iter))
         if len(centres) < k:
             # The seeding found fewer distinct centres than asked: start the rest at the
             # cells farthest from the centres found.
@@ -196,7 +234,8 @@ def weighted_kmeans(cells: DataFrame, k: int, seed: int = 42, init_iter: int = 3
     share, summaries = min(MAX_BORDER_SHARE, MAX_BORDER_CELLS / n_cells), 0
     while True:
         summaries += 1
-        moved, weights, passes = _lloyd_passes(centres, _summary(cells, centres, share), MAX_PASSES if summaries <= MAX_SUMMARIES else 1)
+        most, swing = (SWINGS, SWINGS) if summaries <= SWINGING else (MAX_PASSES if summaries <= MAX_SUMMARIES else 1, 0)
+        moved, weights, passes = _lloyd_passes(centres, _summary(cells, centres, share), most, swing)
         log.info("k-means summary %d: %d passes moved the centres by up to %g degrees", summaries, passes, np.abs(moved).max())
         if not passes:
             # Centres without cells restart at the cells farthest from their centres.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from siterank.operators import clustering
@@ -82,3 +83,23 @@ def test_many_cells_are_first_clustered_as_few_squares(spark, monkeypatch):
     means = [np.average(places[label == i], axis=0, weights=counts[label == i]) for i in range(20)]
     assert np.allclose(means, centres, rtol=0, atol=1e-9)
     assert [r.weight for r in table.orderBy("cluster").collect()] == [counts[label == i].sum() for i in range(20)]
+
+
+def test_centres_carried_on_by_their_last_move_come_to_rest_in_fewer_passes():
+    rng = np.random.default_rng(3)
+    places = rng.uniform(0, 1, (40_000, 2))
+    centres = places[:100]
+
+    def passes(start, *limits):
+        own = ((places[:, None] - start[None]) ** 2).sum(axis=2).argmin(axis=1)
+        off = places - start[own]
+        summary = pa.table({"cluster": own, "weight": np.ones(len(own)), "lat": off[:, 0], "long": off[:, 1]})
+        moved, _, n = clustering._lloyd_passes(start, summary, *limits)
+        return start + moved, n
+
+    slow = passes(centres, 1000)[1]
+    carried, n = passes(centres, 60, 60)
+    rest, more = passes(carried, 1000)
+    assert n == 60 and n + more < slow / 2
+    own = ((places[:, None] - rest[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([places[own == i].mean(axis=0) for i in range(100)], rest, rtol=0, atol=1e-9)
