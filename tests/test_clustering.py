@@ -103,3 +103,23 @@ def test_centres_carried_on_by_their_last_move_come_to_rest_in_fewer_passes():
     assert n == 60 and n + more < slow / 2
     own = ((places[:, None] - rest[None]) ** 2).sum(axis=2).argmin(axis=1)
     assert np.allclose([places[own == i].mean(axis=0) for i in range(100)], rest, rtol=0, atol=1e-9)
+
+
+def test_borders_cut_squares_so_centres_do_not_rest_early():
+    rng = np.random.default_rng(4)
+    places = rng.uniform(0, 1, (100_000, 2))
+    start = rng.uniform(0, 1, (50, 2))
+
+    def nearest(centres):
+        return ((places[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+
+    own = nearest(start)
+    off = places - start[own]
+    squares = pa.table({"cluster": own, "parts": np.ones(len(own), dtype=np.int64), "y": np.floor(off[:, 0] / 0.02), "x": np.floor(off[:, 1] / 0.02),
+                        "weight": np.ones(len(own)), "lat": off[:, 0], "long": off[:, 1], "lat2": off[:, 0] ** 2, "long2": off[:, 1] ** 2, "both": off[:, 0] * off[:, 1]})
+    sums = ["weight", "lat", "long", "lat2", "long2", "both"]
+    squares = squares.group_by(["cluster", "parts", "y", "x"]).aggregate([(c, "sum") for c in sums]).rename_columns(["cluster", "parts", "y", "x", *sums])
+    rest = start + clustering._lloyd_passes(start, squares, 1000, 500)[0]
+    label = nearest(rest)
+    step = np.hypot(*(np.array([places[label == i].mean(axis=0) for i in range(50)]) - rest).T)
+    assert len(squares) < len(places) / 20 and np.sqrt((step**2).mean()) < 0.0008
